@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowguard.functions.rules import Rule
 from rowguard.operators.validate import Validation, validate
-from rowguard.sources.tables import registry, rules_for, rules_frame, table
+from rowguard.sources.tables import rules_for, rules_frame, table
 
 # Trade datasets: rule dataset name, source table and the column that identifies a trade.
 TRADE_DATASETS = (
@@ -33,5 +33,3 @@ def dataset_validation(spark: SparkSession, root: str, dataset: str, rules: list
 def loader(spark: SparkSession, root: str):
     return lambda source_table: table(spark, root, source_table)
 
-
-__all__ = ["TRADE_DATASETS", "TRADE_TABLES", "ID_COLUMNS", "trade", "dataset_validation", "loader", "registry"]

@@ -14,7 +14,7 @@ from rowguard.functions.rules import col
 from rowguard.operators import quality
 from rowguard.operators.records import preview, stringify
 from rowguard.operators.validate import REASONS, validate
-from rowguard.plans.tables import ID_COLUMNS, TRADE_DATASETS, dataset_validation, trade
+from rowguard.plans.tables import TRADE_DATASETS, dataset_validation, trade
 from rowguard.sources.tables import rules_for, rules_frame
 
 
@@ -175,5 +175,3 @@ def stringify_records(spark: SparkSession, root: str) -> DataFrame:
     """Bad equity rows in stored text form: cells as text, nulls kept, passed slots as 'None'."""
     return stringify(dataset_validation(spark, root, "equity").bad)
 
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["ID_COLUMNS"]

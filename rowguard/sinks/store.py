@@ -38,6 +38,8 @@ COMMIT_SCHEMA = (
     "fingerprint string, good_rows bigint, bad_rows bigint"
 )
 SIDES = ("good", "bad")
+# Extra frames a batch may carry next to its sides, such as the landing files it processed.
+EXTRA_SIDES = ("files",)
 
 
 def path_missing(err: AnalysisException) -> bool:
@@ -143,11 +145,20 @@ class ResultStore:
         kind: str = "replace",
         files: list[str] | None = None,
         digest: str = "",
+        extra: dict[str, DataFrame] | None = None,
     ) -> WriteReport:
-        """Write both sides as a new batch and commit it; nothing is visible before the commit."""
+        """Write both sides as a new batch and commit it; nothing is visible before the commit.
+
+        ``extra`` frames (keyed by a name of ``EXTRA_SIDES``) are written with the
+        batch as they are and become visible with it.
+        """
         batch_id = f"{time.time_ns() // 1000:016d}-{uuid.uuid4().hex[:8]}"
         good_rows = self._write_side(self._prepare(good), self.side_path(dataset, "good", batch_id))
         bad_rows = self._write_side(self._prepare(bad), self.side_path(dataset, "bad", batch_id))
+        for key, frame in (extra or {}).items():
+            if key not in EXTRA_SIDES:
+                raise ValueError(f"unknown extra side {key!r}")
+            frame.write.mode("errorifexists").parquet(self.side_path(dataset, key, batch_id))
         self._commit(
             {
                 "dataset": dataset,
@@ -168,8 +179,11 @@ class ResultStore:
     # ---- reading ----------------------------------------------------------
     def read(self, dataset: str, side: str) -> DataFrame | None:
         """The stored rows of one side, or ``None`` when the dataset was never stored."""
+        if side in EXTRA_SIDES:
+            paths = [self.side_path(dataset, side, c["batch_id"]) for c in self.visible(dataset) if c["kind"] == "append"]
+            return self.spark.read.parquet(*paths) if paths else None
         if side not in SIDES:
-            raise ValueError(f"side must be one of {SIDES}")
+            raise ValueError(f"side must be one of {SIDES + EXTRA_SIDES}")
         paths = [self.side_path(dataset, side, c["batch_id"]) for c in self.visible(dataset)]
         if not paths:
             return None
