@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rowguard.functions.rules import Rule, compile_check, text_to_whole
 from rowguard.operators.validate import validate
+from rowguard.plans import trade_sql
 from rowguard.plans.tables import ID_COLUMNS, trade
 
 
@@ -123,3 +124,32 @@ def check_null_value(spark: SparkSession, root: str) -> DataFrame:
     return v.counts().select(
         "total_records", "good_records", "bad_records", F.lit(rule.message).alias("message")
     )
+
+
+# Reference SQL (DuckDB) for the checks above, written by hand for testing.
+PRICE_ABOVE_ZERO_SQL = "SELECT trade_id, price > 0.0 AS passed FROM equity_trades"
+QUANTITY_BELOW_50000_SQL = "SELECT trade_id, quantity < 50000 AS passed FROM equity_trades"
+FACE_VALUE_AT_LEAST_25000_SQL = "SELECT trade_id, face_value >= 25000 AS passed FROM bond_trades"
+YIELD_AT_MOST_25_SQL = "SELECT trade_id, yield_rate <= 25.0 AS passed FROM bond_trades"
+PRODUCT_CODE_IS_GOLD_SQL = (
+    "SELECT contract_id, product_code = 'GOLD' AS passed_double_equals, "
+    "product_code = 'GOLD' AS passed_single_equals FROM commodity_trades"
+)
+INSTRUMENT_NOT_EMPTY_SQL = "SELECT trade_id, instrument <> '' AS passed FROM equity_trades"
+QUANTITY_TEXT_AS_INTEGER_SQL = (
+    f"SELECT contract_id, {trade_sql.COMMODITY_QUANTITY_INT} AS quantity_number, "
+    f"{trade_sql.COMMODITY_QUANTITY_INT} > 0 AS passed FROM commodity_trades"
+)
+QUANTITY_TEXT_AND_PRICE_AS_DOUBLE_SQL = (
+    f"SELECT contract_id, {trade_sql.COMMODITY_QUANTITY_DOUBLE} <= 500.0 AS quantity_ok, "
+    "price < 5000.0 AS price_ok FROM commodity_trades"
+)
+INSTRUMENT_BELOW_M_SQL = "SELECT trade_id, instrument < 'M' AS passed FROM equity_trades"
+TRADE_AND_ARRIVAL_DATES_SQL = (
+    "SELECT trade_id, trade_date <= DATE '2026-09-30' AS date_ok, "
+    "received_at >= TIMESTAMPTZ '2026-09-01 00:00:00+00' AS arrival_ok FROM equity_trades"
+)
+NULL_CONSTANT_REJECTS_ALL_SQL = (
+    "SELECT CAST(count(*) AS BIGINT) AS total_records, CAST(0 AS BIGINT) AS good_records, "
+    "CAST(count(*) AS BIGINT) AS bad_records, 'instrument must satisfy != None' AS message FROM equity_trades"
+)

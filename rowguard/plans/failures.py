@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rowguard.operators.quality import union_all
 from rowguard.operators.validate import REASONS
+from rowguard.plans import trade_sql as _sql
 from rowguard.plans.tables import TRADE_DATASETS, dataset_validation
 
 
@@ -107,3 +108,27 @@ def sample_bad_rows_for_review(spark: SparkSession, root: str, per_message: int
     w = Window.partitionBy("message").orderBy("_key")
     picked = kept.withColumn("pick", F.row_number().over(w)).where(F.col("pick") <= per_message)
     return picked.select("message", F.col("pick").cast("int").alias("pick"), *cols)
+
+
+# Reference SQL (DuckDB) for the counts above, written by hand for testing.
+_BAD_MESSAGES = " UNION ALL ".join(
+    f"SELECT '{d}' AS dataset, unnest(list_distinct(list_filter({_sql.reasons(d)}, lambda x: x IS NOT NULL))) AS message "
+    f"FROM {_sql.TABLES[d]} WHERE NOT {_sql.verdict(d)}"
+    for d in ("equity", "bond", "commodity")
+)
+MESSAGE_COUNTS_SQL = f"SELECT dataset, message, CAST(count(*) AS BIGINT) AS failed_rows FROM ({_BAD_MESSAGES}) GROUP BY 1, 2"
+FAILED_RULE_PATTERNS_SQL = " UNION ALL ".join(
+    f"SELECT '{d}' AS dataset, CAST(list_filter([" + ", ".join(f"CASE WHEN coalesce({c}, false) THEN NULL ELSE {i} END" for i, _, c in _sql.CHECKS[d])
+    + f"], lambda x: x IS NOT NULL) AS INTEGER[]) AS failed_rule_ids, CAST(count(*) AS BIGINT) AS row_count FROM {_sql.TABLES[d]} GROUP BY 2"
+    for d in ("equity", "bond", "commodity")
+)
+MESSAGE_ROLLUP_SQL = (
+    f"SELECT 'message' AS level, dataset, message, failed_rows FROM ({MESSAGE_COUNTS_SQL}) UNION ALL "
+    + " UNION ALL ".join(
+        f"SELECT 'dataset', '{d}', NULL, CAST(count(*) AS BIGINT) FROM {_sql.TABLES[d]} WHERE NOT {_sql.verdict(d)}"
+        for d in ("equity", "bond", "commodity")
+    )
+    + " UNION ALL SELECT 'total', NULL, NULL, CAST(sum(bad_records) AS BIGINT) FROM ("
+    + _sql.TRADE_COUNTS
+    + ")"
+)

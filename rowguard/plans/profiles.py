@@ -159,3 +159,72 @@ def numeric_text_cells(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("quantity").alias("distinct_values"))
     )
 
+
+
+# Reference SQL (DuckDB) for the profiles above, written by hand for testing.
+_DATASET_TABLES = (("equity", "equity_trades", "trade_id"), ("bond", "bond_trades", "trade_id"), ("commodity", "commodity_trades", "contract_id"))
+REPEATED_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{d}' AS dataset, CAST(sum(n) AS BIGINT) AS total_rows, CAST(count(*) AS BIGINT) AS distinct_rows, "
+    f"CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows, CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS repeated_groups "
+    f"FROM (SELECT count(*) AS n FROM {t} GROUP BY ALL_COLUMNS_OF_{t})"
+    for d, t, _ in _DATASET_TABLES
+)
+CONFLICTING_IDS_SQL = " UNION ALL ".join(
+    f"SELECT '{d}' AS dataset, {i} AS trade_id, CAST(count(*) AS BIGINT) AS versions, CAST(sum(n) AS BIGINT) AS rows, "
+    "min(received_at) AS first_received, max(received_at) AS last_received "
+    f"FROM (SELECT {i}, timezone('UTC', received_at) AS received_at, count(*) AS n FROM {t} GROUP BY ALL_COLUMNS_OF_{t}) "
+    f"GROUP BY {i} HAVING count(*) >= 2"
+    for d, t, i in _DATASET_TABLES
+)
+_TEXT_COLUMNS = {
+    "equity_trades": ("instrument", "source_file"),
+    "bond_trades": ("isin", "source_file"),
+    "commodity_trades": ("product_code", "quantity", "source_file"),
+}
+_ALL_COLUMNS = {
+    "equity_trades": ("trade_id", "instrument", "quantity", "price", "trade_date", "received_at", "source_file"),
+    "bond_trades": ("trade_id", "isin", "maturity_date", "face_value", "yield_rate", "received_at", "source_file"),
+    "commodity_trades": ("contract_id", "product_code", "expiry_date", "quantity", "price", "received_at", "source_file"),
+}
+REPEATED_ROWS_SQL = REPEATED_ROWS_SQL.replace(
+    "ALL_COLUMNS_OF_equity_trades", ", ".join(_ALL_COLUMNS["equity_trades"])
+).replace("ALL_COLUMNS_OF_bond_trades", ", ".join(_ALL_COLUMNS["bond_trades"])).replace(
+    "ALL_COLUMNS_OF_commodity_trades", ", ".join(_ALL_COLUMNS["commodity_trades"])
+)
+CONFLICTING_IDS_SQL = CONFLICTING_IDS_SQL.replace(
+    "ALL_COLUMNS_OF_equity_trades", ", ".join(_ALL_COLUMNS["equity_trades"])
+).replace("ALL_COLUMNS_OF_bond_trades", ", ".join(_ALL_COLUMNS["bond_trades"])).replace(
+    "ALL_COLUMNS_OF_commodity_trades", ", ".join(_ALL_COLUMNS["commodity_trades"])
+)
+NULLS_AND_BLANKS_SQL = " UNION ALL ".join(
+    f"SELECT '{d}' AS dataset, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS total_rows, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_rows, "
+    + (
+        f"CAST(count(*) FILTER (WHERE regexp_full_match({c}, '[\\s\\x{{85}}\\p{{Zs}}\\x{{2028}}\\x{{2029}}]*')) AS BIGINT)"
+        if c in _TEXT_COLUMNS[t]
+        else "CAST(NULL AS BIGINT)"
+    )
+    + f" AS blank_rows FROM {t}"
+    for d, t, _ in _DATASET_TABLES
+    for c in _ALL_COLUMNS[t]
+)
+NUMERIC_RANGES_SQL = " UNION ALL ".join(
+    f"SELECT '{d}' AS dataset, '{c}' AS column_name, "
+    f"min(CAST({c} AS DOUBLE)) FILTER (WHERE NOT isnan(CAST({c} AS DOUBLE)) AND NOT isinf(CAST({c} AS DOUBLE))) AS min_value, "
+    f"max(CAST({c} AS DOUBLE)) FILTER (WHERE NOT isnan(CAST({c} AS DOUBLE)) AND NOT isinf(CAST({c} AS DOUBLE))) AS max_value, "
+    f"CAST(count(*) FILTER (WHERE isnan(CAST({c} AS DOUBLE))) AS BIGINT) AS nan_rows, "
+    f"CAST(count(*) FILTER (WHERE isinf(CAST({c} AS DOUBLE))) AS BIGINT) AS infinite_rows, "
+    f"CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values FROM {t}"
+    for d, t, c in (
+        ("equity", "equity_trades", "quantity"),
+        ("equity", "equity_trades", "price"),
+        ("bond", "bond_trades", "face_value"),
+        ("bond", "bond_trades", "yield_rate"),
+        ("commodity", "commodity_trades", "price"),
+    )
+)
+LATE_EQUITY_ROWS_SQL = (
+    "SELECT trade_id, trade_date, timezone('UTC', received_at) AS received_at, "
+    "CAST(CAST(timezone('UTC', received_at) AS DATE) - trade_date AS INTEGER) AS days_late FROM equity_trades "
+    "WHERE CAST(timezone('UTC', received_at) AS DATE) - trade_date > 1"
+)

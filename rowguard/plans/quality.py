@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rowguard.operators import quality
 from rowguard.plans.jobs import run_all
+from rowguard.plans import trade_sql
 from rowguard.plans.tables import TRADE_DATASETS, dataset_validation, loader
 from rowguard.session import run_dir
 from rowguard.sinks.store import ResultStore
@@ -162,3 +163,54 @@ def worst_files_top_k(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
         "bad_records",
         "bad_share",
     )
+
+
+# Reference SQL (DuckDB) for the reports above, written by hand for testing.
+_REGISTERED_COUNTS = (
+    "SELECT q.position, q.dataset, CAST(coalesce(c.good_records, 0) + coalesce(c.bad_records, 0) AS BIGINT) AS total_records, "
+    "CAST(coalesce(c.good_records, 0) AS BIGINT) AS good_records, CAST(coalesce(c.bad_records, 0) AS BIGINT) AS bad_records "
+    f"FROM quality_datasets q LEFT JOIN ({trade_sql.TRADE_COUNTS}) c ON c.dataset = q.dataset"
+)
+DATASET_SCORES_SQL = (
+    "SELECT dataset, total_records, good_records, bad_records, "
+    f"{trade_sql.score('good_records', 'total_records')} AS quality_score FROM ({_REGISTERED_COUNTS}) ORDER BY position"
+)
+OVERALL_SCORE_SQL = (
+    "SELECT CAST(sum(total_records) AS BIGINT) AS total_records, CAST(sum(good_records) AS BIGINT) AS good_records, "
+    "CAST(sum(bad_records) AS BIGINT) AS bad_records, "
+    f"{trade_sql.score('sum(good_records)', 'sum(total_records)')} AS quality_score FROM ({_REGISTERED_COUNTS})"
+)
+QUALITY_SUMMARY_SQL = (
+    "SELECT dataset, false AS is_overall, total_records, good_records, bad_records, quality_score FROM ("
+    + DATASET_SCORES_SQL
+    + ") UNION ALL SELECT NULL AS dataset, true AS is_overall, total_records, good_records, bad_records, quality_score FROM ("
+    + OVERALL_SCORE_SQL
+    + ")"
+)
+EQUITY_SCORE_BY_TRADE_DATE_SQL = trade_sql.grouped_scores("equity", ["trade_date"])
+EQUITY_SCORE_BY_INSTRUMENT_SQL = (
+    "SELECT instrument, total_records, good_records, quality_score, "
+    "CAST(rank() OVER (ORDER BY quality_score) AS INTEGER) AS score_rank FROM ("
+    + trade_sql.grouped_scores("equity", ["instrument"])
+    + ")"
+)
+FILE_SCORES_SQL = " UNION ALL ".join(
+    f"SELECT '{d}' AS dataset, * FROM ({trade_sql.grouped_scores(d, ['source_file'])})" for d in ("equity", "bond", "commodity")
+)
+WORST_FILES_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY bad_share DESC, bad_records DESC, dataset, source_file) AS INTEGER) AS file_rank, "
+    "dataset, source_file, total_records, bad_records, bad_share FROM ("
+    "SELECT dataset, source_file, total_records, bad_records, CAST(bad_records AS DOUBLE) / total_records AS bad_share "
+    f"FROM ({FILE_SCORES_SQL})) ORDER BY bad_share DESC, bad_records DESC, dataset, source_file LIMIT 10"
+)
+_EQUITY_DAYS = (
+    "SELECT d.day, CAST(count(e.trade_date) AS BIGINT) AS n, "
+    f"CAST(count(*) FILTER (WHERE e.trade_date IS NOT NULL AND {trade_sql.verdict('equity')}) AS BIGINT) AS g "
+    "FROM (SELECT CAST(unnest(generate_series(DATE '2026-07-01', DATE '2026-09-30', INTERVAL 1 DAY)) AS DATE) AS day) d "
+    "LEFT JOIN equity_trades e ON e.trade_date = d.day GROUP BY d.day"
+)
+EQUITY_SEVEN_DAY_SCORE_SQL = (
+    "SELECT day, n AS day_total, CAST(sum(n) OVER w AS BIGINT) AS window_total, CAST(sum(g) OVER w AS BIGINT) AS window_good, "
+    + trade_sql.score("sum(g) OVER w", "sum(n) OVER w")
+    + f" AS window_score FROM ({_EQUITY_DAYS}) WINDOW w AS (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) ORDER BY day"
+)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rowguard.operators import ruleset
 from rowguard.operators.validate import validate
 from rowguard.plans.jobs import report_frame, run_all, run_dataset
+from rowguard.plans import trade_sql
 from rowguard.plans.tables import TRADE_DATASETS, loader, trade
 from rowguard.session import run_dir
 from rowguard.sinks.store import ResultStore
@@ -223,3 +224,30 @@ def typed_results_store(spark: SparkSession, root: str, store_root: str | None =
     rows = [(f.name, f.dataType.simpleString()) for f in bad.schema.fields]
     return spark.createDataFrame(rows, "column_name string, stored_type string")
 
+
+
+# Reference SQL (DuckDB) for the stored-result jobs above, written by hand for testing.
+def _run_counts(dataset: str) -> str:
+    return (
+        f"SELECT dataset, total_records, good_records, bad_records FROM ({trade_sql.counts(dataset)})"
+    )
+
+
+EQUITY_RUN_COUNTS_SQL = _run_counts("equity")
+BOND_RUN_COUNTS_SQL = _run_counts("bond")
+COMMODITY_RUN_COUNTS_SQL = _run_counts("commodity")
+STORED_SIDE_COUNTS_SQL = (
+    "SELECT q.dataset, s.side, CAST(CASE WHEN q.dataset = 'commodity' THEN "
+    "CASE s.side WHEN 'good' THEN c.good_records ELSE c.bad_records END ELSE 0 END AS BIGINT) AS row_count "
+    "FROM quality_datasets q CROSS JOIN (VALUES ('good'), ('bad')) s(side) "
+    f"CROSS JOIN ({trade_sql.counts('commodity')}) c"
+)
+REPLACED_SIDES_SQL = (
+    "SELECT 'good' AS side, CAST(count(*) AS BIGINT) AS rows_written, CAST(count(*) AS BIGINT) AS rows_stored "
+    "FROM commodity_trades UNION ALL SELECT 'bad', CAST(0 AS BIGINT), CAST(0 AS BIGINT)"
+)
+INCREMENTAL_COUNTS_SQL = trade_sql.TRADE_COUNTS
+EQUITY_BAD_ROWS_BY_DAY_SQL = (
+    "SELECT trade_date, CAST(count(*) AS BIGINT) AS bad_rows FROM equity_trades "
+    f"WHERE NOT {trade_sql.verdict('equity')} GROUP BY trade_date"
+)

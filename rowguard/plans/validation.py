@@ -14,6 +14,7 @@ from rowguard.functions.rules import col
 from rowguard.operators import quality
 from rowguard.operators.records import preview, stringify
 from rowguard.operators.validate import REASONS, validate
+from rowguard.plans import trade_sql
 from rowguard.plans.tables import TRADE_DATASETS, dataset_validation, trade
 from rowguard.sources.tables import rules_for, rules_frame
 
@@ -175,3 +176,25 @@ def stringify_records(spark: SparkSession, root: str) -> DataFrame:
     """Bad equity rows in stored text form: cells as text, nulls kept, passed slots as 'None'."""
     return stringify(dataset_validation(spark, root, "equity").bad)
 
+
+
+# Reference SQL (DuckDB) for the queries above, written by hand for testing.
+EQUITY_VERDICTS_SQL = f"SELECT trade_id, {trade_sql.verdict('equity')} AS verdict FROM equity_trades"
+EQUITY_GOOD_ROWS_SQL = f"SELECT {trade_sql.COLUMNS['equity']} FROM equity_trades WHERE {trade_sql.verdict('equity')}"
+EQUITY_BAD_ROWS_SQL = (
+    f"SELECT {trade_sql.COLUMNS['equity']}, {trade_sql.reasons('equity')} AS failure_reasons "
+    f"FROM equity_trades WHERE NOT {trade_sql.verdict('equity')}"
+)
+EQUITY_NULLS_IN_CHECKED_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_rows, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL AND NOT {trade_sql.verdict('equity')}) AS BIGINT) AS null_rows_bad "
+    "FROM equity_trades"
+    for c in ("quantity", "price", "trade_date", "instrument")
+)
+EQUITY_FAILED_RULE_TALLY_SQL = (
+    "SELECT CAST(len(list_filter(r, lambda x: x IS NOT NULL)) AS INTEGER) AS failed_rules, "
+    "CAST(count(*) AS BIGINT) AS bad_rows, CAST(len(r) AS INTEGER) AS slots "
+    f"FROM (SELECT {trade_sql.reasons('equity')} AS r FROM equity_trades WHERE NOT {trade_sql.verdict('equity')}) "
+    "GROUP BY 1, 3"
+)
+TRADE_GOOD_BAD_COUNTS_SQL = " UNION ALL ".join(trade_sql.counts(d) for d in ("equity", "bond", "commodity"))
