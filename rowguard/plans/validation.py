@@ -58,6 +58,26 @@ def validate_null_is_bad(spark: SparkSession, root: str) -> DataFrame:
     return wide.select(stack)
 
 
+def rule_set_stats(df: DataFrame, rules) -> DataFrame:
+    """One row for a validation under many rules: counts, reason slots and the most rules one bad row fails.
+
+    A single aggregation over the input: verdicts, slot counts and failed counts
+    are computed per row and reduced together.
+    """
+    v = validate(df, rules)
+    per_row = v.source.select(v.verdict.alias("_ok"), v.reason_slots().alias("_r")).select(
+        "_ok", F.size("_r").alias("_slots"), F.size(F.filter("_r", lambda x: x.isNotNull())).alias("_failed")
+    )
+    bad = ~F.col("_ok")
+    return per_row.agg(
+        F.count(F.lit(1)).alias("total_records"),
+        F.count_if(F.col("_ok")).alias("good_records"),
+        F.count_if(bad).alias("bad_records"),
+        F.coalesce(F.max(F.when(bad, F.col("_slots"))), F.lit(len(v.applied))).cast("int").alias("slots"),
+        F.coalesce(F.max(F.when(bad, F.col("_failed"))), F.lit(0)).cast("int").alias("max_failed"),
+    )
+
+
 def validate_failure_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Bad equity rows tallied by how many rules each fails, with the slot count."""
     bad = dataset_validation(spark, root, "equity").bad

@@ -24,8 +24,7 @@ class Dataset:
 
 def registry(spark: SparkSession, root: str, name: str = "quality_datasets") -> list[Dataset]:
     """The registered datasets in report order. The registry is small metadata."""
-    rows = table(spark, root, name).orderBy("position").collect()
-    return [Dataset(r["position"], r["dataset"], r["source_table"]) for r in rows]
+    return registry_of(table(spark, root, name))
 
 
 def rules_frame(spark: SparkSession, root: str, name: str = "validation_rules") -> DataFrame:
@@ -44,3 +43,9 @@ def rules_for(rules: DataFrame, dataset: str) -> list[Rule]:
 
 def all_rules(rules: DataFrame) -> list[Rule]:
     return [Rule.from_row(r) for r in rules.orderBy("id").collect()]
+
+
+def registry_of(df: DataFrame) -> list[Dataset]:
+    """Registered datasets from a frame with ``position, dataset, source_table``."""
+    rows = df.orderBy("position").collect()
+    return [Dataset(r["position"], r["dataset"], r["source_table"]) for r in rows]
