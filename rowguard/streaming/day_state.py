@@ -1,0 +1,41 @@
+"""Per-trade-day counting state for the streaming day-quality job.
+
+This module depends only on the standard library and pandas, and is shipped to
+executors by value, so Python workers need no installed copy of the package.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+from collections.abc import Iterator
+
+import pandas as pd
+
+# Days after its trade day from which a row counts as late.
+LATE_AFTER_DAYS = 4
+_EPOCH = _dt.date(1970, 1, 1)
+
+
+def close_ms(day: _dt.date) -> int:
+    """Midnight UTC of ``day + LATE_AFTER_DAYS`` in epoch milliseconds."""
+    return ((day - _EPOCH).days + LATE_AFTER_DAYS) * 86_400_000
+
+
+def count_day(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Add a batch's rows of one trade day to its counts; emit the day once its close time has passed."""
+    (day,) = key
+    total, good = state.get if state.exists else (0, 0)
+    if state.hasTimedOut:
+        state.remove()
+        yield pd.DataFrame({"trade_date": [day], "total_records": [total], "good_records": [good]})
+        return
+    for pdf in batches:
+        total += len(pdf)
+        good += int(pdf["verdict"].sum())
+    close = close_ms(day)
+    if close <= state.getCurrentWatermarkMs():
+        state.remove()
+        yield pd.DataFrame({"trade_date": [day], "total_records": [total], "good_records": [good]})
+        return
+    state.update((total, good))
+    state.setTimeoutTimestamp(close)
