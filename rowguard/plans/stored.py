@@ -251,3 +251,22 @@ EQUITY_BAD_ROWS_BY_DAY_SQL = (
     "SELECT trade_date, CAST(count(*) AS BIGINT) AS bad_rows FROM equity_trades "
     f"WHERE NOT {trade_sql.verdict('equity')} GROUP BY trade_date"
 )
+
+
+def latest_trade_version(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Upsert equity rows into a current-trades table, one landing month at a time.
+
+    Each month's rows are merged into the stored table, written as a new version;
+    the first month is merged a second time at the end, which changes nothing.
+    """
+    from rowguard.operators.upsert import merge_latest
+    from rowguard.sinks.versioned import VersionedTable
+
+    eq = trade(spark, root, "equity")
+    current = VersionedTable(spark, target or run_dir(spark, "current-trades"))
+    month = F.date_trunc("month", F.col("received_at"))
+    months = [r[0] for r in eq.select(month.alias("m")).distinct().orderBy("m").collect()]
+    for m in months + months[:1]:
+        batch = eq.where(month == F.lit(m))
+        current.write(merge_latest(current.read(), batch, "trade_id", "received_at"))
+    return current.read()
