@@ -49,8 +49,10 @@ def double_text(x: Column) -> Column:
 def timestamp_text(x: Column, session_tz: str) -> Column:
     """UTC text 'yyyy-MM-dd HH:mm:ss', plus six fraction digits when the fraction is non-zero."""
     utc = F.to_utc_timestamp(x, session_tz)
-    full = F.date_format(utc, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.regexp_replace(full, r"\.000000$", "")
+    whole_second = F.unix_micros(x) % F.lit(1_000_000) == F.lit(0)
+    return F.when(whole_second, F.date_format(utc, "yyyy-MM-dd HH:mm:ss")).otherwise(
+        F.date_format(utc, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    )
 
 
 def value_text(c: Column, dtype: T.DataType, session_tz: str) -> Column:
@@ -60,7 +62,10 @@ def value_text(c: Column, dtype: T.DataType, session_tz: str) -> Column:
     if isinstance(dtype, T.TimestampType):
         return timestamp_text(c, session_tz)
     if isinstance(dtype, T.TimestampNTZType):
-        return F.regexp_replace(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"), r"\.000000$", "")
+        whole_second = F.unix_micros(c.cast("timestamp")) % F.lit(1_000_000) == F.lit(0)
+        return F.when(whole_second, F.date_format(c, "yyyy-MM-dd HH:mm:ss")).otherwise(
+            F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        )
     if isinstance(dtype, T.BooleanType):
         return F.initcap(c.cast("string"))
     if isinstance(dtype, T.StringType):

@@ -106,14 +106,23 @@ class ResultStore:
                 return self.spark.createDataFrame([], COMMIT_SCHEMA)
             raise
 
+    def visible_all(self, datasets: list[str]) -> dict[str, list[dict]]:
+        """Commit rows each dataset's readers see, oldest first, from one read of the log.
+
+        The log holds one small row per run, so it is read as a whole.
+        """
+        rows = [r.asDict() for r in self.commits().where(F.col("dataset").isin(*datasets)).orderBy("seq").collect()]
+        out = {d: [] for d in datasets}
+        for r in rows:
+            if r["kind"] == "replace":
+                out[r["dataset"]] = [r]
+            else:
+                out[r["dataset"]].append(r)
+        return out
+
     def visible(self, dataset: str) -> list[dict]:
         """Commit rows whose batches a reader of ``dataset`` sees, oldest first."""
-        rows = [r.asDict() for r in self.commits().where(F.col("dataset") == dataset).orderBy("seq").collect()]
-        start = 0
-        for i, r in enumerate(rows):
-            if r["kind"] == "replace":
-                start = i
-        return rows[start:]
+        return self.visible_all([dataset])[dataset]
 
     def latest(self, dataset: str) -> dict | None:
         v = self.visible(dataset)
@@ -177,14 +186,15 @@ class ResultStore:
         return self.write_sides(dataset, v.good, v.bad, kind=kind, files=files, digest=digest)
 
     # ---- reading ----------------------------------------------------------
-    def read(self, dataset: str, side: str) -> DataFrame | None:
+    def read(self, dataset: str, side: str, commits: list[dict] | None = None) -> DataFrame | None:
         """The stored rows of one side, or ``None`` when the dataset was never stored."""
+        commits = self.visible(dataset) if commits is None else commits
         if side in EXTRA_SIDES:
-            paths = [self.side_path(dataset, side, c["batch_id"]) for c in self.visible(dataset) if c["kind"] == "append"]
+            paths = [self.side_path(dataset, side, c["batch_id"]) for c in commits if c["kind"] == "append"]
             return self.spark.read.parquet(*paths) if paths else None
         if side not in SIDES:
             raise ValueError(f"side must be one of {SIDES + EXTRA_SIDES}")
-        paths = [self.side_path(dataset, side, c["batch_id"]) for c in self.visible(dataset)]
+        paths = [self.side_path(dataset, side, c["batch_id"]) for c in commits]
         if not paths:
             return None
         return self.spark.read.format(self.fmt).options(**self.options).load(paths)
@@ -197,9 +207,10 @@ class ResultStore:
         """
         frames = []
         keys = [(d, side) for d in datasets for side in SIDES]
+        visible = self.visible_all(datasets)
         for d in datasets:
             for side in SIDES:
-                df = self.read(d, side)
+                df = self.read(d, side, visible[d])
                 if df is not None:
                     frames.append(df.select(F.lit(d).alias("dataset"), F.lit(side).alias("side")))
         out = self.spark.createDataFrame(keys, "dataset string, side string")
