@@ -165,6 +165,44 @@ def worst_files_top_k(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     )
 
 
+def rule_failures_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Rows failing each applied rule per landing file, to find which feed breaks which rule.
+
+    Each row contributes the ids of its rules that are not true; the count is a
+    partial aggregation keyed by (dataset, file, rule), whose size is files times rules.
+    """
+    frames = []
+    for name, _, _ in TRADE_DATASETS:
+        v = dataset_validation(spark, root, name)
+        if not v.checks:
+            continue
+        ids = F.array(*[F.when(~F.coalesce(c, F.lit(False)), F.lit(r.id).cast("int")) for r, c in zip(v.applied, v.checks)])
+        frames.append(
+            v.source.select(F.lit(name).alias("dataset"), "source_file", F.explode(ids).alias("rule_id")).where(
+                F.col("rule_id").isNotNull()
+            )
+        )
+    return quality.union_all(frames).groupBy("dataset", "source_file", "rule_id").agg(
+        F.count(F.lit(1)).alias("failed_rows")
+    )
+
+
+def quality_by_arrival_day(spark: SparkSession, root: str) -> DataFrame:
+    """Quality per dataset and UTC calendar day of arrival, to watch each feed over time."""
+    from rowguard.functions.text import session_time_zone
+
+    tz = session_time_zone(spark)
+    frames = []
+    for name, _, _ in TRADE_DATASETS:
+        f = dataset_validation(spark, root, name).flagged
+        frames.append(
+            f.select(
+                F.lit(name).alias("dataset"), F.to_date(F.to_utc_timestamp("received_at", tz)).alias("arrival_day"), "verdict"
+            )
+        )
+    return quality.grouped_quality(quality.union_all(frames), ["dataset", "arrival_day"])
+
+
 # Reference SQL (DuckDB) for the reports above, written by hand for testing.
 _REGISTERED_COUNTS = (
     "SELECT q.position, q.dataset, CAST(coalesce(c.good_records, 0) + coalesce(c.bad_records, 0) AS BIGINT) AS total_records, "
@@ -214,3 +252,17 @@ EQUITY_SEVEN_DAY_SCORE_SQL = (
     + trade_sql.score("sum(g) OVER w", "sum(n) OVER w")
     + f" AS window_score FROM ({_EQUITY_DAYS}) WINDOW w AS (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) ORDER BY day"
 )
+RULE_FAILURES_BY_FILE_SQL = " UNION ALL ".join(
+    f"SELECT '{d}' AS dataset, source_file, {i} AS rule_id, CAST(count(*) AS BIGINT) AS failed_rows "
+    f"FROM {trade_sql.TABLES[d]} WHERE NOT coalesce({c}, false) GROUP BY source_file"
+    for d in ("equity", "bond", "commodity")
+    for i, _, c in trade_sql.CHECKS[d]
+)
+ARRIVAL_DAY_SCORES_SQL = " UNION ALL ".join(
+    f"SELECT '{d}' AS dataset, arrival_day, total_records, good_records, bad_records, quality_score FROM ("
+    + trade_sql.grouped_scores(d, ["CAST(timezone('UTC', received_at) AS DATE)"]).replace(
+        "SELECT CAST(timezone('UTC', received_at) AS DATE),", "SELECT CAST(timezone('UTC', received_at) AS DATE) AS arrival_day,"
+    )
+    + ")"
+    for d in ("equity", "bond", "commodity")
+)
