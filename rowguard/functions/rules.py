@@ -15,6 +15,7 @@ session's ANSI setting is.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import re
 from dataclasses import dataclass
 from functools import reduce
@@ -157,13 +158,19 @@ def _integral_literal(v: int) -> Column:
     return F.lit(str(v)).cast("decimal(38,0)")
 
 
-def _operands(c: Column, dtype: T.DataType, const, rule: Rule) -> tuple[Column, Column]:
-    """Both sides of the comparison, coerced from the column's type and the constant's."""
+def _operands(
+    c: Column, dtype: T.DataType, const, rule: Rule, literal: Column | None = None
+) -> tuple[Column, Column]:
+    """Both sides of the comparison, coerced from the column's type and the constant's.
+
+    ``literal`` stands in for the constant's own literal when the constant comes from
+    elsewhere, such as the element of an array of constants.
+    """
     numeric = isinstance(dtype, T.NumericType)
     if isinstance(const, bool):
         const = int(const)
     if isinstance(const, int):
-        lit = _integral_literal(const)
+        lit = _integral_literal(const) if literal is None else literal
         if numeric:
             return c, lit
         if isinstance(dtype, T.StringType):
@@ -172,7 +179,7 @@ def _operands(c: Column, dtype: T.DataType, const, rule: Rule) -> tuple[Column,
         if isinstance(dtype, T.BooleanType):
             return c.cast("int"), lit
     elif isinstance(const, float):
-        lit = F.lit(const)
+        lit = F.lit(const) if literal is None else literal
         if numeric:
             return c.cast("double"), lit
         if isinstance(dtype, T.StringType):
@@ -180,12 +187,14 @@ def _operands(c: Column, dtype: T.DataType, const, rule: Rule) -> tuple[Column,
         if isinstance(dtype, T.BooleanType):
             return c.cast("double"), lit
     else:
-        lit = F.lit(const)
+        lit = F.lit(const) if literal is None else literal
         if isinstance(dtype, T.StringType):
             return c, lit
         if isinstance(dtype, T.DateType):
             return c, lit.try_cast("date")
         if isinstance(dtype, T.TimestampType):
+            if literal is not None:
+                raise RuleError("timestamp constants are compiled one rule at a time")
             return c, _timestamp_constant(const)
         if isinstance(dtype, T.TimestampNTZType):
             return c, lit.try_cast("timestamp_ntz")
@@ -204,6 +213,65 @@ def _operands(c: Column, dtype: T.DataType, const, rule: Rule) -> tuple[Column,
     )
 
 
+def _compare(op: str, left: Column, right: Column) -> Column:
+    if op == ">":
+        return left > right
+    if op == "<":
+        return left < right
+    if op == ">=":
+        return left >= right
+    if op == "<=":
+        return left <= right
+    if op in ("==", "="):
+        return left == right
+    return left != right
+
+
+def group_signature(rule: Rule, dtype: T.DataType):
+    """Rules with equal signatures can be checked by one array expression; None if this one cannot."""
+    const = constant_of(rule)
+    if const is None or isinstance(const, bool):
+        return None
+    if isinstance(const, int) and not (_INT64[0] <= const <= _INT64[1]):
+        return None
+    if isinstance(const, str) and isinstance(dtype, T.TimestampType):
+        return None
+    kind = type(const).__name__
+    if isinstance(const, int):
+        kind = "int32" if _INT32[0] <= const <= _INT32[1] else "int64"
+    return (rule.column_name, rule.operator, kind)
+
+
+def compile_checks_array(rules: list[Rule], dtype: T.DataType) -> Column:
+    """Checks of rules sharing column, operator and constant kind as one ``array<boolean>``.
+
+    The constants travel as one literal array and a single lambda compares the cell
+    with each, so the plan stays the same size however many rules there are.
+    Element ``i`` is exactly what ``compile_check(rules[i], dtype)`` gives.
+    """
+    consts = [constant_of(r) for r in rules]
+    for r in rules:
+        check_operator(r)
+    first = consts[0]
+    if isinstance(first, int):
+        fits32 = all(_INT32[0] <= k <= _INT32[1] for k in consts)
+        elem = "int" if fits32 else "bigint"
+        sample = 0 if fits32 else _INT32[1] + 1
+    elif isinstance(first, float):
+        elem, sample = "double", 0.0
+    else:
+        elem, sample = "string", ""
+    values = F.from_json(F.lit(json.dumps(consts)), f"array<{elem}>")
+    c = col(rules[0].column_name)
+    op = rules[0].operator
+
+    def one(k: Column) -> Column:
+        left, right = _operands(c, dtype, sample, rules[0], literal=k)
+        return _compare(op, left, right)
+
+    return F.transform(values, one)
+
+
 def compile_check(rule: Rule, dtype: T.DataType) -> Column:
     """Compile one rule against a column of type ``dtype`` into a boolean ``Column``.
 
@@ -217,18 +285,7 @@ def compile_check(rule: Rule, dtype: T.DataType) -> Column:
     if const is None:
         return F.lit(None).cast("boolean")
     left, right = _operands(c, dtype, const, rule)
-    op = rule.operator
-    if op == ">":
-        return left > right
-    if op == "<":
-        return left < right
-    if op == ">=":
-        return left >= right
-    if op == "<=":
-        return left <= right
-    if op in ("==", "="):
-        return left == right
-    return left != right
+    return _compare(rule.operator, left, right)
 
 
 def all_of(conditions: list[Column]) -> Column:

@@ -199,6 +199,21 @@ class ResultStore:
             return None
         return self.spark.read.format(self.fmt).options(**self.options).load(paths)
 
+    def committed_counts(self, datasets: list[str]) -> DataFrame:
+        """Rows per dataset and side as recorded by the commits readers see.
+
+        Every commit records the rows its write produced (observed on the write
+        itself), so this reads only the commit log, however large the stored
+        sides are. A dataset never stored counts 0 on both sides.
+        """
+        visible = self.visible_all(datasets)
+        rows = []
+        for d in datasets:
+            commits = visible[d]
+            rows.append((d, "good", sum(c["good_rows"] for c in commits)))
+            rows.append((d, "bad", sum(c["bad_rows"] for c in commits)))
+        return self.spark.createDataFrame(rows, "dataset string, side string, row_count bigint")
+
     def side_counts(self, datasets: list[str]) -> DataFrame:
         """Rows stored per dataset and side; a dataset never stored counts 0 on both sides.
 
