@@ -126,7 +126,7 @@ def check_null_value(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the checks above, written by hand for testing.
+# Hand-written DuckDB SQL for the checks above, written by hand for testing.
 PRICE_ABOVE_ZERO_SQL = "SELECT trade_id, price > 0.0 AS passed FROM equity_trades"
 QUANTITY_BELOW_50000_SQL = "SELECT trade_id, quantity < 50000 AS passed FROM equity_trades"
 FACE_VALUE_AT_LEAST_25000_SQL = "SELECT trade_id, face_value >= 25000 AS passed FROM bond_trades"

@@ -110,7 +110,7 @@ def sample_bad_rows_for_review(spark: SparkSession, root: str, per_message: int
     return picked.select("message", F.col("pick").cast("int").alias("pick"), *cols)
 
 
-# Reference SQL (DuckDB) for the counts above, written by hand for testing.
+# Hand-written DuckDB SQL for the counts above, written by hand for testing.
 _BAD_MESSAGES = " UNION ALL ".join(
     f"SELECT '{d}' AS dataset, unnest(list_distinct(list_filter({_sql.reasons(d)}, lambda x: x IS NOT NULL))) AS message "
     f"FROM {_sql.TABLES[d]} WHERE NOT {_sql.verdict(d)}"

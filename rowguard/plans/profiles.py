@@ -161,7 +161,7 @@ def numeric_text_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the profiles above, written by hand for testing.
+# Hand-written DuckDB SQL for the profiles above, written by hand for testing.
 _DATASET_TABLES = (("equity", "equity_trades", "trade_id"), ("bond", "bond_trades", "trade_id"), ("commodity", "commodity_trades", "contract_id"))
 REPEATED_ROWS_SQL = " UNION ALL ".join(
     f"SELECT '{d}' AS dataset, CAST(sum(n) AS BIGINT) AS total_rows, CAST(count(*) AS BIGINT) AS distinct_rows, "

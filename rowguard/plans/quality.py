@@ -203,7 +203,7 @@ def quality_by_arrival_day(spark: SparkSession, root: str) -> DataFrame:
     return quality.grouped_quality(quality.union_all(frames), ["dataset", "arrival_day"])
 
 
-# Reference SQL (DuckDB) for the reports above, written by hand for testing.
+# Hand-written DuckDB SQL for the reports above, written by hand for testing.
 _REGISTERED_COUNTS = (
     "SELECT q.position, q.dataset, CAST(coalesce(c.good_records, 0) + coalesce(c.bad_records, 0) AS BIGINT) AS total_records, "
     "CAST(coalesce(c.good_records, 0) AS BIGINT) AS good_records, CAST(coalesce(c.bad_records, 0) AS BIGINT) AS bad_records "

@@ -226,7 +226,7 @@ def typed_results_store(spark: SparkSession, root: str, store_root: str | None =
 
 
 
-# Reference SQL (DuckDB) for the stored-result jobs above, written by hand for testing.
+# Hand-written DuckDB SQL for the stored-result jobs above, written by hand for testing.
 def _run_counts(dataset: str) -> str:
     return (
         f"SELECT dataset, total_records, good_records, bad_records FROM ({trade_sql.counts(dataset)})"

@@ -198,7 +198,7 @@ def stringify_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the queries above, written by hand for testing.
+# Hand-written DuckDB SQL for the queries above, written by hand for testing.
 EQUITY_VERDICTS_SQL = f"SELECT trade_id, {trade_sql.verdict('equity')} AS verdict FROM equity_trades"
 EQUITY_GOOD_ROWS_SQL = f"SELECT {trade_sql.COLUMNS['equity']} FROM equity_trades WHERE {trade_sql.verdict('equity')}"
 EQUITY_BAD_ROWS_SQL = (
