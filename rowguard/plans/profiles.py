@@ -228,3 +228,14 @@ LATE_EQUITY_ROWS_SQL = (
     "CAST(CAST(timezone('UTC', received_at) AS DATE) - trade_date AS INTEGER) AS days_late FROM equity_trades "
     "WHERE CAST(timezone('UTC', received_at) AS DATE) - trade_date > 1"
 )
+_Q = "trim(quantity, ' ' || chr(9) || chr(10) || chr(13))"
+NUMBER_TEXT_CLASSES_SQL = (
+    "SELECT cell_class, CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT quantity) AS BIGINT) AS distinct_values FROM ("
+    "SELECT quantity, CASE WHEN quantity IS NULL THEN 'null' "
+    "WHEN regexp_full_match(quantity, '[+-]?[0-9]+') AND try_cast(quantity AS INTEGER) IS NOT NULL THEN 'integer' "
+    f"WHEN regexp_full_match({_Q}, '[+-]?[0-9]+') AND try_cast({_Q} AS INTEGER) IS NOT NULL THEN 'padded_integer' "
+    f"WHEN regexp_full_match({_Q}, '[+-]?[0-9]+') THEN 'out_of_range' "
+    f"WHEN regexp_full_match({_Q}, '[+-]?([0-9]+\\.[0-9]*|\\.[0-9]+)') THEN 'decimal' "
+    f"WHEN regexp_full_match({_Q}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)[eE][+-]?[0-9]+') THEN 'exponent' "
+    "ELSE 'other' END AS cell_class FROM commodity_trades) GROUP BY cell_class"
+)

@@ -270,3 +270,27 @@ def latest_trade_version(spark: SparkSession, root: str, target: str | None = No
         batch = eq.where(month == F.lit(m))
         current.write(merge_latest(current.read(), batch, "trade_id", "received_at"))
     return current.read()
+BAD_COMMODITY_JSON_FIELDS_SQL = (
+    "SELECT CAST(contract_id AS VARCHAR) AS contract_id, 8 AS fields, CAST("
+    + " + ".join(
+        f"CASE WHEN {c} IS NULL THEN 1 ELSE 0 END"
+        for c in ("contract_id", "product_code", "expiry_date", "quantity", "price", "received_at", "source_file")
+    )
+    + f" AS INTEGER) AS null_fields FROM commodity_trades WHERE NOT {trade_sql.verdict('commodity')}"
+)
+TYPED_BAD_SIDE_SCHEMA_SQL = (
+    "SELECT column_name, CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' "
+    "WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'VARCHAR' THEN 'string' ELSE lower(data_type) END "
+    "AS stored_type FROM information_schema.columns WHERE table_name = 'equity_trades' "
+    "UNION ALL SELECT 'failure_reasons', 'array<string>'"
+)
+QUALITY_HISTORY_SQL = " UNION ALL ".join(
+    f"SELECT CAST({n} AS INTEGER) AS run_number, * FROM ({trade_sql.summary_with(verdicts)})"
+    for n, verdicts in (
+        (1, {d: trade_sql.verdict(d) for d in ("equity", "bond", "commodity")}),
+        (2, {d: trade_sql.verdict_after_requests(d) for d in ("equity", "bond", "commodity")}),
+    )
+)
+LATEST_TRADES_SQL = (
+    f"SELECT DISTINCT ON (trade_id) {trade_sql.COLUMNS['equity']} FROM equity_trades ORDER BY trade_id, received_at DESC"
+)

@@ -91,3 +91,57 @@ def grouped_scores(dataset: str, keys: list[str]) -> str:
         f"CAST(count(*) FILTER (WHERE NOT {v}) AS BIGINT) AS bad_records, {score(good, 'count(*)')} AS quality_score "
         f"FROM {TABLES[dataset]} GROUP BY {k}"
     )
+
+
+# Rule type label a column's DuckDB type gets.
+LABEL_OF_TYPE = (
+    "CASE WHEN data_type IN ('BIGINT', 'INTEGER', 'SMALLINT', 'TINYINT') THEN 'integer' "
+    "WHEN data_type IN ('DOUBLE', 'FLOAT', 'REAL') OR data_type LIKE 'DECIMAL%' THEN 'float' ELSE 'string' END"
+)
+
+# Checks after the pending rule requests are applied, stated by hand: (rule id, SQL condition).
+EQUITY_CHECKS_AFTER_REQUESTS = tuple((i, c) for i, _, c in EQUITY_CHECKS if i != 23) + (
+    (29, "quantity < 1000000"),
+    (30, "quantity < 1000000"),
+    (34, "CAST(NULL AS BOOLEAN)"),
+)
+BOND_CHECKS_AFTER_REQUESTS = tuple((i, c) for i, _, c in BOND_CHECKS if i != 28) + (
+    (31, "yield_rate <= 50.0"),
+    (35, "face_value <= 5000000"),
+)
+COMMODITY_CHECKS_AFTER_REQUESTS = tuple((i, c) for i, _, c in COMMODITY_CHECKS) + (
+    (32, "expiry_date <= DATE '2028-12-31'"),
+)
+CHECKS_AFTER_REQUESTS = {
+    "equity": EQUITY_CHECKS_AFTER_REQUESTS,
+    "bond": BOND_CHECKS_AFTER_REQUESTS,
+    "commodity": COMMODITY_CHECKS_AFTER_REQUESTS,
+}
+
+
+def verdict_after_requests(dataset: str) -> str:
+    return "coalesce(" + " AND ".join(f"({c})" for _, c in CHECKS_AFTER_REQUESTS[dataset]) + ", false)"
+
+
+def counts_with(dataset: str, verdict_sql: str) -> str:
+    """Good, bad and total rows of one dataset under a given verdict expression."""
+    return (
+        f"SELECT '{dataset}' AS dataset, CAST(count(*) FILTER (WHERE {verdict_sql}) AS BIGINT) AS good_records, "
+        f"CAST(count(*) FILTER (WHERE NOT {verdict_sql}) AS BIGINT) AS bad_records, CAST(count(*) AS BIGINT) AS total_records "
+        f"FROM {TABLES[dataset]}"
+    )
+
+
+def summary_with(verdicts: dict[str, str]) -> str:
+    """The quality summary (registered datasets, then overall) under the given verdicts."""
+    counts = " UNION ALL ".join(counts_with(d, v) for d, v in verdicts.items())
+    per = (
+        "SELECT q.position, q.dataset, CAST(coalesce(c.good_records, 0) + coalesce(c.bad_records, 0) AS BIGINT) AS total_records, "
+        "CAST(coalesce(c.good_records, 0) AS BIGINT) AS good_records, CAST(coalesce(c.bad_records, 0) AS BIGINT) AS bad_records "
+        f"FROM quality_datasets q LEFT JOIN ({counts}) c ON c.dataset = q.dataset"
+    )
+    return (
+        f"SELECT dataset, false AS is_overall, total_records, good_records, bad_records, {score('good_records', 'total_records')} AS quality_score FROM ({per}) "
+        "UNION ALL SELECT NULL, true, CAST(sum(total_records) AS BIGINT), CAST(sum(good_records) AS BIGINT), CAST(sum(bad_records) AS BIGINT), "
+        f"{score('sum(good_records)', 'sum(total_records)')} FROM ({per})"
+    )

@@ -218,3 +218,49 @@ EQUITY_FAILED_RULE_TALLY_SQL = (
     "GROUP BY 1, 3"
 )
 TRADE_GOOD_BAD_COUNTS_SQL = " UNION ALL ".join(trade_sql.counts(d) for d in ("equity", "bond", "commodity"))
+BOND_RULE_SLOTS_SQL = (
+    " UNION ALL ".join(
+        f"SELECT {i} AS id, true AS applied, {k + 1} AS slot, "
+        f"CAST(count(*) FILTER (WHERE NOT coalesce({c}, false)) AS BIGINT) AS failed_rows "
+        f"FROM bond_trades WHERE NOT {trade_sql.verdict('bond')}"
+        for k, (i, _, c) in enumerate(trade_sql.BOND_CHECKS)
+    )
+    + " UNION ALL SELECT 15, false, NULL, NULL UNION ALL SELECT 16, false, NULL, NULL"
+)
+NO_RULES_CASES_SQL = (
+    "SELECT 'no_rules' AS case_name, CAST(count(*) AS BIGINT) AS total_records, CAST(count(*) AS BIGINT) AS good_records, "
+    "CAST(0 AS BIGINT) AS bad_records, true AS bad_has_reasons_column FROM commodity_trades UNION ALL "
+    "SELECT 'only_skipped', CAST(count(*) AS BIGINT), CAST(count(*) AS BIGINT), CAST(0 AS BIGINT), true FROM commodity_trades"
+)
+PARTITION_RECONCILIATION_SQL = " UNION ALL ".join(
+    f"SELECT dataset, total_records AS input_rows, good_records AS good_rows, bad_records AS bad_rows, "
+    f"true AS partition_ok FROM ({trade_sql.counts(d)})"
+    for d in ("equity", "bond", "commodity")
+)
+_BOND_ORDER = "trade_id, received_at, isin, maturity_date, face_value, yield_rate, source_file"
+_BOND_ORDER_SPEC = ", ".join(f"{c} ASC NULLS FIRST" for c in _BOND_ORDER.split(", "))
+BOND_PREVIEW_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT '{side}' AS side, CAST(row_number() OVER (ORDER BY {_BOND_ORDER_SPEC}{extra_order}) AS INTEGER) AS position, "
+    f"trade_id, isin, maturity_date, face_value, yield_rate, received_at, source_file, {reasons} AS failure_reasons "
+    f"FROM (SELECT {trade_sql.COLUMNS['bond']}, {trade_sql.verdict('bond')} AS ok, {trade_sql.reasons('bond')} AS r FROM bond_trades) "
+    f"WHERE {cond}) WHERE position <= 20"
+    for side, cond, reasons, extra_order in (
+        ("input", "true", "CAST(NULL AS VARCHAR[])", ""),
+        ("good", "ok", "CAST(NULL AS VARCHAR[])", ""),
+        ("bad", "NOT ok", "r", ", r ASC NULLS FIRST"),
+    )
+)
+_TEXT_TS = (
+    "strftime(timezone('UTC', received_at), '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond(received_at) % 1000000 = 0 "
+    "THEN '' ELSE printf('.%06d', microsecond(received_at) % 1000000) END"
+)
+_TEXT_PRICE = (
+    "CASE WHEN price IS NULL THEN NULL WHEN isnan(price) THEN 'nan' WHEN price = 'inf'::DOUBLE THEN 'inf' "
+    "WHEN price = '-inf'::DOUBLE THEN '-inf' ELSE CAST(price AS VARCHAR) END"
+)
+EQUITY_BAD_ROWS_AS_TEXT_SQL = (
+    f"SELECT CAST(trade_id AS VARCHAR) AS trade_id, instrument, CAST(quantity AS VARCHAR) AS quantity, {_TEXT_PRICE} AS price, "
+    f"CAST(trade_date AS VARCHAR) AS trade_date, {_TEXT_TS} AS received_at, source_file, "
+    f"list_transform({trade_sql.reasons('equity')}, lambda x: coalesce(x, 'None')) AS failure_reasons "
+    f"FROM equity_trades WHERE NOT {trade_sql.verdict('equity')}"
+)

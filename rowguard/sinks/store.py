@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 import time
 import uuid
 from dataclasses import dataclass
@@ -162,12 +163,21 @@ class ResultStore:
         batch as they are and become visible with it.
         """
         batch_id = f"{time.time_ns() // 1000:016d}-{uuid.uuid4().hex[:8]}"
-        good_rows = self._write_side(self._prepare(good), self.side_path(dataset, "good", batch_id))
-        bad_rows = self._write_side(self._prepare(bad), self.side_path(dataset, "bad", batch_id))
-        for key, frame in (extra or {}).items():
+        for key in extra or {}:
             if key not in EXTRA_SIDES:
                 raise ValueError(f"unknown extra side {key!r}")
-            frame.write.mode("errorifexists").parquet(self.side_path(dataset, key, batch_id))
+        # The sides are independent jobs over the same input; running them at once lets
+        # a small input use the whole cluster. Nothing is visible until the commit below.
+        with ThreadPoolExecutor(max_workers=2 + len(extra or {})) as pool:
+            good_job = pool.submit(self._write_side, self._prepare(good), self.side_path(dataset, "good", batch_id))
+            bad_job = pool.submit(self._write_side, self._prepare(bad), self.side_path(dataset, "bad", batch_id))
+            extra_jobs = [
+                pool.submit(frame.write.mode("errorifexists").parquet, self.side_path(dataset, key, batch_id))
+                for key, frame in (extra or {}).items()
+            ]
+            good_rows, bad_rows = good_job.result(), bad_job.result()
+            for job in extra_jobs:
+                job.result()
         self._commit(
             {
                 "dataset": dataset,
