@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowguard.functions.rules import col
@@ -30,7 +30,5 @@ def preview(df: DataFrame, order: list[str], n: int = 20) -> DataFrame:
     rest = [col(c) for c in df.columns if c not in order]
     keys = [c.asc_nulls_first() for c in cols + rest]
     top = df.orderBy(*keys).limit(n)
-    from pyspark.sql import Window
-
     w = Window.orderBy(*keys)
     return top.withColumn("position", F.row_number().over(w))

@@ -49,3 +49,15 @@ def registry_of(df: DataFrame) -> list[Dataset]:
     """Registered datasets from a frame with ``position, dataset, source_table``."""
     rows = df.orderBy("position").collect()
     return [Dataset(r["position"], r["dataset"], r["source_table"]) for r in rows]
+
+
+def rules_from_jdbc(
+    spark: SparkSession, url: str, table_name: str, dataset: str, properties: dict | None = None
+) -> list[Rule]:
+    """The rules of one dataset read from a database table over JDBC, in id order.
+
+    The dataset filter is an equality on a plain column, which Spark's JDBC source
+    pushes into the database query, so only that dataset's rules are transferred.
+    """
+    df = spark.read.jdbc(url, table_name, properties=dict(properties or {}))
+    return rules_for(df.select(*RULE_COLUMNS), dataset)
