@@ -165,7 +165,7 @@ def incremental_run(
     if files.limit(1).count() == 0:
         log.info("%s: no new landing files", name)
         return 0, 0
-    report = store.write_sides(name, v.good, v.bad, kind="append", extra={"files": files})
+    report = store.write(name, v, kind="append", extra={"files": files})
     return report.good_rows, report.bad_rows
 
 
@@ -209,7 +209,7 @@ def export_bad_rows_json(spark: SparkSession, root: str, store_root: str | None
     store = _store(spark, store_root, fmt="json")
     df = trade(spark, root, "commodity")
     report = store.write("commodity", validate(df, rules_for(rules_frame(spark, root), "commodity")))
-    text = spark.read.text(store.side_path("commodity", "bad", report.batch_id))
+    text = spark.read.text(store.side_path("commodity", "bad", report.batch_id, layout="split"))
     doc = F.from_json("value", "map<string,string>")
     return text.select(doc.alias("d")).select(
         F.col("d")["contract_id"].alias("contract_id"),

@@ -2,9 +2,11 @@
 
 Layout under the store root::
 
-    <root>/<dataset>/good/batch-<id>/   rows of one run's good side
-    <root>/<dataset>/bad/batch-<id>/    rows of one run's bad side, with failure_reasons
-    <root>/_commits/                    one appended row per finished run
+    <root>/<dataset>/split/batch-<id>/stored_side=good/   one run's good rows
+    <root>/<dataset>/split/batch-<id>/stored_side=bad/    its bad rows, with failure_reasons
+    <root>/_commits/                                      one appended row per finished run
+
+(Sides written separately, by ``write_sides``, go to ``<root>/<dataset>/<side>/batch-<id>/``.)
 
 A run writes both sides into folders no one has seen yet, then appends its
 commit row. Readers see only committed batches: from a dataset's latest
@@ -13,8 +15,11 @@ half way therefore leaves nothing visible, and a rerun replaces a dataset as a
 whole. Nothing is overwritten or deleted in place; superseded batches stay on
 storage until an operator removes them.
 
-Each side is written even when it has no rows, so its schema survives, and the
-rows written are counted with an ``Observation`` on the write itself rather than
+A validation is normally stored in one pass over its input: every row is
+written once, partitioned by its side (``<batch>/stored_side=good|bad``), and
+reasons are computed only for bad rows. The stored schema is kept in the commit
+row, so a side without rows still reads back with its full schema. The rows of
+each side are counted with an ``Observation`` on the write itself rather than
 with a second pass over the data.
 """
 
@@ -30,14 +35,18 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from rowguard.functions.rules import col
 from rowguard.operators.records import stringify
-from rowguard.operators.validate import Validation
+from rowguard.operators.validate import REASONS, Validation
 
 COMMIT_SCHEMA = (
     "dataset string, batch_id string, kind string, seq bigint, files array<string>, "
-    "fingerprint string, good_rows bigint, bad_rows bigint"
+    "fingerprint string, good_rows bigint, bad_rows bigint, layout string, stored_schema string"
 )
+# Partition column of a batch written in one pass; its value is the side.
+SIDE_COLUMN = "stored_side"
 SIDES = ("good", "bad")
 # Extra frames a batch may carry next to its sides, such as the landing files it processed.
 EXTRA_SIDES = ("files",)
@@ -134,9 +143,15 @@ class ResultStore:
         df.coalesce(1).write.mode("append").parquet(self.commits_path)
 
     # ---- paths ------------------------------------------------------------
-    def side_path(self, dataset: str, side: str, batch_id: str) -> str:
+    def side_path(self, dataset: str, side: str, batch_id: str, layout: str = "sides") -> str:
+        """Folder of one side of one batch."""
+        if layout == "split":
+            return f"{self.batch_path(dataset, batch_id)}/{SIDE_COLUMN}={side}"
         return f"{self.root}/{dataset}/{side}/batch-{batch_id}"
 
+    def batch_path(self, dataset: str, batch_id: str) -> str:
+        return f"{self.root}/{dataset}/split/batch-{batch_id}"
+
     # ---- writing ----------------------------------------------------------
     def _prepare(self, df: DataFrame) -> DataFrame:
         return stringify(df) if self.stringify else df
@@ -178,23 +193,76 @@ class ResultStore:
             good_rows, bad_rows = good_job.result(), bad_job.result()
             for job in extra_jobs:
                 job.result()
+        self._commit(self._commit_row(dataset, batch_id, kind, files, digest, good_rows, bad_rows, "sides", None))
+        return WriteReport(dataset, batch_id, good_rows, bad_rows)
+
+    @staticmethod
+    def _commit_row(dataset, batch_id, kind, files, digest, good_rows, bad_rows, layout, schema) -> dict:
+        return {
+            "dataset": dataset,
+            "batch_id": batch_id,
+            "kind": kind,
+            "seq": time.time_ns() // 1000,
+            "files": list(files or []),
+            "fingerprint": digest,
+            "good_rows": good_rows,
+            "bad_rows": bad_rows,
+            "layout": layout,
+            "stored_schema": schema,
+        }
+
+    def write(
+        self,
+        dataset: str,
+        v: Validation,
+        kind: str = "replace",
+        files=None,
+        digest: str = "",
+        extra: dict[str, DataFrame] | None = None,
+    ) -> WriteReport:
+        """Store a validation's good and bad rows as a new batch and commit it.
+
+        Both sides come from one pass over the input. An input that already has a
+        column named like the side column or the reasons column is stored side by
+        side instead, with one pass per side.
+        """
+        if SIDE_COLUMN in v.source.columns or REASONS in v.source.columns:
+            return self.write_sides(dataset, v.good, v.bad, kind=kind, files=files, digest=digest, extra=extra)
+        for key in extra or {}:
+            if key not in EXTRA_SIDES:
+                raise ValueError(f"unknown extra side {key!r}")
+        batch_id = f"{time.time_ns() // 1000:016d}-{uuid.uuid4().hex[:8]}"
+        ok = v.verdict
+        both = v.source.select(
+            *[col(c) for c in v.source.columns],
+            F.when(~ok, v.reason_slots()).alias(REASONS),
+            F.when(ok, F.lit("good")).otherwise(F.lit("bad")).alias(SIDE_COLUMN),
+        )
+        stored = self._prepare(both)
+        obs = Observation()
+        side = F.col(SIDE_COLUMN)
+        observed = stored.observe(
+            obs, F.count_if(side == "good").alias("good"), F.count_if(side == "bad").alias("bad")
+        )
+        with ThreadPoolExecutor(max_workers=1 + len(extra or {})) as pool:
+            main = pool.submit(
+                observed.write.mode("errorifexists").format(self.fmt).options(**self.options).partitionBy(SIDE_COLUMN).save,
+                self.batch_path(dataset, batch_id),
+            )
+            extra_jobs = [
+                pool.submit(frame.write.mode("errorifexists").parquet, self.side_path(dataset, key, batch_id))
+                for key, frame in (extra or {}).items()
+            ]
+            main.result()
+            for job in extra_jobs:
+                job.result()
+        counts = obs.get
+        good_rows, bad_rows = int(counts.get("good", 0) or 0), int(counts.get("bad", 0) or 0)
         self._commit(
-            {
-                "dataset": dataset,
-                "batch_id": batch_id,
-                "kind": kind,
-                "seq": time.time_ns() // 1000,
-                "files": list(files or []),
-                "fingerprint": digest,
-                "good_rows": good_rows,
-                "bad_rows": bad_rows,
-            }
+            self._commit_row(dataset, batch_id, kind, files, digest, good_rows, bad_rows, "split", stored.schema.json())
         )
         return WriteReport(dataset, batch_id, good_rows, bad_rows)
 
-    def write(self, dataset: str, v: Validation, kind: str = "replace", files=None, digest: str = "") -> WriteReport:
-        return self.write_sides(dataset, v.good, v.bad, kind=kind, files=files, digest=digest)
-
     # ---- reading ----------------------------------------------------------
     def read(self, dataset: str, side: str, commits: list[dict] | None = None) -> DataFrame | None:
         """The stored rows of one side, or ``None`` when the dataset was never stored."""
@@ -204,10 +272,29 @@ class ResultStore:
             return self.spark.read.parquet(*paths) if paths else None
         if side not in SIDES:
             raise ValueError(f"side must be one of {SIDES + EXTRA_SIDES}")
-        paths = [self.side_path(dataset, side, c["batch_id"]) for c in commits]
-        if not paths:
+        if not commits:
             return None
-        return self.spark.read.format(self.fmt).options(**self.options).load(paths)
+        frames = []
+        plain = [self.side_path(dataset, side, c["batch_id"]) for c in commits if c.get("layout") != "split"]
+        if plain:
+            frames.append(self.spark.read.format(self.fmt).options(**self.options).load(plain))
+        split = [c for c in commits if c.get("layout") == "split"]
+        if split:
+            schema = T.StructType.fromJson(json.loads(split[-1]["stored_schema"]))
+            paths = [self.batch_path(dataset, c["batch_id"]) for c in split]
+            df = (
+                self.spark.read.format(self.fmt)
+                .options(**self.options)
+                .schema(schema)
+                .load(paths)
+                .where(F.col(SIDE_COLUMN) == side)
+                .drop(SIDE_COLUMN)
+            )
+            frames.append(df.drop(REASONS) if side == "good" else df)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f, allowMissingColumns=True)
+        return out
 
     def committed_counts(self, datasets: list[str]) -> DataFrame:
         """Rows per dataset and side as recorded by the commits readers see.
