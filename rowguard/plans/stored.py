@@ -209,7 +209,8 @@ def export_bad_rows_json(spark: SparkSession, root: str, store_root: str | None
     store = _store(spark, store_root, fmt="json")
     df = trade(spark, root, "commodity")
     report = store.write("commodity", validate(df, rules_for(rules_frame(spark, root), "commodity")))
-    text = spark.read.text(store.side_path("commodity", "bad", report.batch_id, layout="split"))
+    layout = store.latest("commodity")["layout"]
+    text = spark.read.text(store.side_path("commodity", "bad", report.batch_id, layout=layout))
     doc = F.from_json("value", "map<string,string>")
     return text.select(doc.alias("d")).select(
         F.col("d")["contract_id"].alias("contract_id"),

@@ -15,9 +15,10 @@ half way therefore leaves nothing visible, and a rerun replaces a dataset as a
 whole. Nothing is overwritten or deleted in place; superseded batches stay on
 storage until an operator removes them.
 
-A validation is normally stored in one pass over its input: every row is
-written once, partitioned by its side (``<batch>/stored_side=good|bad``), and
-reasons are computed only for bad rows. The stored schema is kept in the commit
+A large validation is stored in one pass over its input: every row is written
+once, partitioned by its side (``<batch>/stored_side=good|bad``), and reasons
+are computed only for bad rows. A small input (fewer splits than cores) is
+stored as two concurrent jobs, one per side. The stored schema is kept in the commit
 row, so a side without rows still reads back with its full schema. The rows of
 each side are counted with an ``Observation`` on the write itself rather than
 with a second pass over the data.
@@ -222,11 +223,14 @@ class ResultStore:
     ) -> WriteReport:
         """Store a validation's good and bad rows as a new batch and commit it.
 
-        Both sides come from one pass over the input. An input that already has a
-        column named like the side column or the reasons column is stored side by
-        side instead, with one pass per side.
+        An input with at least as many splits as the cluster has cores is stored in
+        one pass: every row is read once and written to its side. A smaller input
+        is stored as two concurrent jobs, one per side, which keeps more cores busy
+        than its few splits would. An input that already has a column named like
+        the side column or the reasons column is always stored side by side.
         """
-        if SIDE_COLUMN in v.source.columns or REASONS in v.source.columns:
+        small = v.source.rdd.getNumPartitions() < self.spark.sparkContext.defaultParallelism
+        if small or SIDE_COLUMN in v.source.columns or REASONS in v.source.columns:
             return self.write_sides(dataset, v.good, v.bad, kind=kind, files=files, digest=digest, extra=extra)
         for key in extra or {}:
             if key not in EXTRA_SIDES:

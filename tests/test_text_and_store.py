@@ -101,3 +101,22 @@ def test_uncommitted_side_is_invisible_and_resume_reruns_stale_datasets(spark):
     got = {r["dataset"]: (r["good_records"], r["bad_records"], r["quality_score"]) for r in summary.collect()}
     assert got == {"a": (1, 2, 33.33), "b": (2, 1, 66.67), "c": (0, 0, 0.0), None: (3, 3, 50.0)}
     assert len(store.visible("a")) == 1
+
+
+def test_one_pass_and_side_by_side_layouts_read_back_the_same(spark):
+    df = spark.createDataFrame([(i, float(i % 7) - 2.0) for i in range(200)], "i int, x double").repartition(16)
+    v = validate(df, [Rule(1, "t", "x", "float", ">", "0")])
+    one_pass = _store(spark)
+    one_pass.write("t", v)
+    assert one_pass.latest("t")["layout"] == "split"
+    sides = _store(spark)
+    sides.write_sides("t", v.good, v.bad)
+    for side in ("good", "bad"):
+        a = sorted(tuple(r) for r in one_pass.read("t", side).collect())
+        b = sorted(tuple(r) for r in sides.read("t", side).collect())
+        assert a == b and len(a) > 0
+        assert one_pass.read("t", side).columns == sides.read("t", side).columns
+    empty = validate(df, [])
+    one_pass.write("t", empty)
+    assert one_pass.read("t", "bad").count() == 0
+    assert "failure_reasons" in one_pass.read("t", "bad").columns
