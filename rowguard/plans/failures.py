@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rowguard.operators.quality import union_all
 from rowguard.operators.validate import REASONS
 from rowguard.plans import trade_sql as _sql
-from rowguard.plans.tables import TRADE_DATASETS, dataset_validation
+from rowguard.plans.tables import dataset_validation, trade_validations
 
 
 def _messages(reasons) -> F.Column:
@@ -28,17 +28,15 @@ def _messages(reasons) -> F.Column:
 def failure_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bad rows per dataset and failure message; a row counts once per message it carries."""
     frames = []
-    for name, _, _ in TRADE_DATASETS:
-        bad = dataset_validation(spark, root, name).bad
-        frames.append(bad.select(F.lit(name).alias("dataset"), F.explode(_messages(F.col(REASONS))).alias("message")))
+    for name, v in trade_validations(spark, root).items():
+        frames.append(v.bad.select(F.lit(name).alias("dataset"), F.explode(_messages(F.col(REASONS))).alias("message")))
     return union_all(frames).groupBy("dataset", "message").agg(F.count(F.lit(1)).alias("failed_rows"))
 
 
 def failure_pattern_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per dataset and combination of failed rule ids (empty for good rows)."""
     frames = []
-    for name, _, _ in TRADE_DATASETS:
-        v = dataset_validation(spark, root, name)
+    for name, v in trade_validations(spark, root).items():
         ids = F.array(
             *[F.when(~F.coalesce(c, F.lit(False)), F.lit(r.id).cast("int")) for r, c in zip(v.applied, v.checks)]
         ) if v.checks else F.array().cast("array<int>")
@@ -59,8 +57,8 @@ def failure_reason_rollup(spark: SparkSession, root: str) -> DataFrame:
     (a row with several messages counts once in its subtotal).
     """
     frames = []
-    for name, _, _ in TRADE_DATASETS:
-        bad = dataset_validation(spark, root, name).bad
+    for name, v in trade_validations(spark, root).items():
+        bad = v.bad
         entries = F.concat(_messages(F.col(REASONS)), F.array(F.lit(None).cast("string")))
         frames.append(bad.select(F.lit(name).alias("dataset"), F.explode(entries).alias("message")))
     per = union_all(frames).groupBy("dataset", "message").agg(F.count(F.lit(1)).alias("failed_rows"))

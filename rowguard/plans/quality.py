@@ -19,11 +19,11 @@ from rowguard.functions.text import session_time_zone
 from rowguard.operators import quality
 from rowguard.plans.jobs import run_all
 from rowguard.plans import trade_sql
-from rowguard.plans.tables import TRADE_DATASETS, dataset_validation, loader
+from rowguard.plans.tables import dataset_validation, loader, trade_validations
 from rowguard.session import run_dir
 from rowguard.sinks.store import ResultStore
 from rowguard.operators.validate import validate
-from rowguard.sources.tables import registry, rules_for, rules_frame, table
+from rowguard.sources.tables import registry, rules_by_dataset, rules_frame, table
 
 # The trading period the equity reports cover.
 PERIOD_START = _dt.date(2026, 7, 1)
@@ -34,11 +34,12 @@ def registered_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts per registered dataset (zero for one without a source), in registry order."""
     datasets = registry(spark, root)
     rules = rules_frame(spark, root)
+    by_name = rules_by_dataset(rules, [d.name for d in datasets if d.source_table is not None])
     frames = []
     for d in datasets:
         if d.source_table is None:
             continue
-        v = validate(table(spark, root, d.source_table), rules_for(rules, d.name))
+        v = validate(table(spark, root, d.source_table), by_name[d.name])
         frames.append(quality.validation_counts(d.name, v))
     empty = spark.createDataFrame([], quality.COUNT_SCHEMA)
     counts = quality.union_all(frames, empty)
@@ -127,12 +128,10 @@ def quality_by_instrument(spark: SparkSession, root: str) -> DataFrame:
 
 def file_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts and score per dataset and landing file across all trade datasets."""
-    frames = []
-    for name, _, _ in TRADE_DATASETS:
-        f = dataset_validation(spark, root, name).flagged.select(
-            F.lit(name).alias("dataset"), "source_file", "verdict"
-        )
-        frames.append(f)
+    frames = [
+        v.flagged.select(F.lit(name).alias("dataset"), "source_file", "verdict")
+        for name, v in trade_validations(spark, root).items()
+    ]
     return quality.grouped_quality(quality.union_all(frames), ["dataset", "source_file"])
 
 
@@ -171,8 +170,7 @@ def rule_failures_by_file(spark: SparkSession, root: str) -> DataFrame:
     partial aggregation keyed by (dataset, file, rule), whose size is files times rules.
     """
     frames = []
-    for name, _, _ in TRADE_DATASETS:
-        v = dataset_validation(spark, root, name)
+    for name, v in trade_validations(spark, root).items():
         if not v.checks:
             continue
         ids = F.array(*[F.when(~F.coalesce(c, F.lit(False)), F.lit(r.id).cast("int")) for r, c in zip(v.applied, v.checks)])
@@ -190,8 +188,8 @@ def quality_by_arrival_day(spark: SparkSession, root: str) -> DataFrame:
     """Quality per dataset and UTC calendar day of arrival, to watch each feed over time."""
     tz = session_time_zone(spark)
     frames = []
-    for name, _, _ in TRADE_DATASETS:
-        f = dataset_validation(spark, root, name).flagged
+    for name, v in trade_validations(spark, root).items():
+        f = v.flagged
         frames.append(
             f.select(
                 F.lit(name).alias("dataset"), F.to_date(F.to_utc_timestamp("received_at", tz)).alias("arrival_day"), "verdict"

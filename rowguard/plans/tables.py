@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowguard.functions.rules import Rule
 from rowguard.operators.validate import Validation, validate
-from rowguard.sources.tables import rules_for, rules_frame, table
+from rowguard.sources.tables import rules_by_dataset, rules_for, rules_frame, table
 
 # Trade datasets: rule dataset name, source table and the column that identifies a trade.
 TRADE_DATASETS = (
@@ -30,6 +30,13 @@ def dataset_validation(spark: SparkSession, root: str, dataset: str, rules: list
     return validate(df, rules)
 
 
+def trade_validations(spark: SparkSession, root: str, rules: DataFrame | None = None) -> dict[str, Validation]:
+    """A validation of every trade dataset, with all their rules read in one pass over the rules table."""
+    frame = rules_frame(spark, root) if rules is None else rules
+    by_name = rules_by_dataset(frame, [name for name, _, _ in TRADE_DATASETS])
+    return {name: validate(trade(spark, root, name), by_name[name]) for name, _, _ in TRADE_DATASETS}
+
+
 def loader(spark: SparkSession, root: str):
     return lambda source_table: table(spark, root, source_table)
 

@@ -15,7 +15,7 @@ from rowguard.operators import quality
 from rowguard.operators.records import preview, stringify
 from rowguard.operators.validate import REASONS, validate
 from rowguard.plans import trade_sql
-from rowguard.plans.tables import TRADE_DATASETS, dataset_validation, trade
+from rowguard.plans.tables import dataset_validation, trade, trade_validations
 from rowguard.sources.tables import rules_for, rules_frame
 
 
@@ -135,9 +135,7 @@ def validate_no_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def count_good_bad(spark: SparkSession, root: str) -> DataFrame:
     """Good, bad and total rows of each trade dataset's validation, one aggregation per table."""
-    frames = [
-        quality.validation_counts(name, dataset_validation(spark, root, name)) for name, _, _ in TRADE_DATASETS
-    ]
+    frames = [quality.validation_counts(name, v) for name, v in trade_validations(spark, root).items()]
     return quality.union_all(frames).select("dataset", "good_records", "bad_records", "total_records")
 
 
@@ -149,8 +147,7 @@ def partition_check(spark: SparkSession, root: str) -> DataFrame:
     sides are computed by the same compiled plan the jobs store.
     """
     frames = []
-    for name, _, _ in TRADE_DATASETS:
-        v = dataset_validation(spark, root, name)
+    for name, v in trade_validations(spark, root).items():
         cols = [col(c) for c in v.source.columns]
         tagged = (
             v.source.select(*cols, F.lit(1).alias("_in"), F.lit(0).alias("_good"), F.lit(0).alias("_bad"))

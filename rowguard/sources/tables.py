@@ -61,3 +61,13 @@ def rules_from_jdbc(
     """
     df = spark.read.jdbc(url, table_name, properties=dict(properties or {}))
     return rules_for(df.select(*RULE_COLUMNS), dataset)
+
+
+def rules_by_dataset(rules: DataFrame, datasets: list[str]) -> dict[str, list[Rule]]:
+    """The rules of several datasets, by exact name and in id order, from one read of the rules table."""
+    out: dict[str, list[Rule]] = {d: [] for d in datasets}
+    if not datasets:
+        return out
+    for r in rules.where(F.col("dataset").isin(*datasets)).orderBy("id").collect():
+        out[r["dataset"]].append(Rule.from_row(r))
+    return out
