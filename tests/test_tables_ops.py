@@ -4,6 +4,8 @@ import datetime as dt
 import math
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,3 +111,66 @@ def test_kth_smallest_is_exact(spark):
     for k in (1, 30, 1500, 2970, len(vals)):
         assert kth_smallest(df, F.col("x"), k) == ordered[k - 1]
     assert not math.isnan(ordered[0])
+
+
+def _fold_one_by_one(rules, requests):
+    """Apply requests one at a time, in request order, to a dict of rules."""
+    table = {r[0]: r[1:] for r in rules}
+    top = max(table, default=0)
+    for req in sorted(requests, key=lambda q: (q[1], q[0])):
+        if req[2] == "add":
+            top += 1
+            table[top] = req[4:]
+        else:
+            table.pop(req[3], None)
+    return sorted((k,) + v for k, v in table.items())
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    ids=st.sets(st.integers(1, 12), max_size=5),
+    ops=st.lists(st.tuples(st.booleans(), st.integers(0, 20), st.integers(0, 5)), max_size=8),
+)
+def test_apply_requests_equals_one_by_one(spark, ids, ops):
+    rules = [(i, "e", "q", "integer", ">", str(i)) for i in sorted(ids)]
+    requests = []
+    for n, (is_add, target, hour) in enumerate(ops):
+        at = ts(hour)
+        if is_add:
+            requests.append((100 + n, at, "add", None, "e", "q", "integer", "<", str(n)))
+        else:
+            requests.append((100 + n, at, "delete", target, None, None, None, None, None))
+    got = sorted(
+        tuple(r)
+        for r in ruleset.apply_requests(spark.createDataFrame(rules, RULES), spark.createDataFrame(requests, REQUESTS)).collect()
+    )
+    assert got == _fold_one_by_one(rules, requests)
+
+
+def test_cli_fails_without_writing_on_a_broken_rule(spark, tmp_path):
+    from rowguard.cli import main
+
+    src = str(tmp_path / "src")
+    spark.createDataFrame([(1,), (-1,)], "x int").write.parquet(src)
+    rules = str(tmp_path / "rules")
+    spark.createDataFrame([(1, "t", "x", "integer", ">", "1.5")], RULES).write.parquet(rules)
+    store = str(tmp_path / "store")
+    assert main(["run-dataset", "--name", "t", "--source", src, "--rules", rules, "--store", store]) == 1
+    assert main(["run-dataset", "--name", "t", "--source", str(tmp_path / "missing"), "--rules", rules, "--store", store]) == 1
+    assert not (tmp_path / "store").exists()
+    good = str(tmp_path / "rules-ok")
+    spark.createDataFrame([(1, "t", "x", "integer", ">", "0")], RULES).write.parquet(good)
+    assert main(["run-dataset", "--name", "t", "--source", src, "--rules", good, "--store", store]) == 0
+
+
+def test_kth_smallest_narrows_large_columns(spark, monkeypatch):
+    from rowguard.functions import quantiles
+
+    monkeypatch.setattr(quantiles, "MAX_COLLECT", 50)
+    monkeypatch.setattr(quantiles, "ACCURACY", 100)
+    rng = random.Random(5)
+    vals = [rng.choice([0.0, 1.0, rng.random() * 100]) for _ in range(4000)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    ordered = sorted(vals)
+    for k in (1, 40, 1333, 2000, 3999, 4000):
+        assert kth_smallest(df, F.col("x"), k) == ordered[k - 1]
