@@ -80,6 +80,13 @@ def fingerprint(df: DataFrame, rules, extra: str = "") -> str:
     return h.hexdigest()
 
 
+@dataclass(frozen=True)
+class StagedBatch:
+    """A batch whose files are written but which readers cannot see until it is committed."""
+
+    row: dict
+
+
 class ResultStore:
     """Good and bad sides of each dataset's latest results under one root folder.
 
@@ -173,7 +180,20 @@ class ResultStore:
         digest: str = "",
         extra: dict[str, DataFrame] | None = None,
     ) -> WriteReport:
-        """Write both sides as a new batch and commit it; nothing is visible before the commit.
+        """Write both sides as a new batch and commit it; nothing is visible before the commit."""
+        return self.commit(self.stage_sides(dataset, good, bad, kind=kind, files=files, digest=digest, extra=extra))
+
+    def stage_sides(
+        self,
+        dataset: str,
+        good: DataFrame,
+        bad: DataFrame,
+        kind: str = "replace",
+        files: list[str] | None = None,
+        digest: str = "",
+        extra: dict[str, DataFrame] | None = None,
+    ) -> "StagedBatch":
+        """Write both sides as a new batch, one job per side, without committing it.
 
         ``extra`` frames (keyed by a name of ``EXTRA_SIDES``) are written with the
         batch as they are and become visible with it.
@@ -194,8 +214,7 @@ class ResultStore:
             good_rows, bad_rows = good_job.result(), bad_job.result()
             for job in extra_jobs:
                 job.result()
-        self._commit(self._commit_row(dataset, batch_id, kind, files, digest, good_rows, bad_rows, "sides", None))
-        return WriteReport(dataset, batch_id, good_rows, bad_rows)
+        return StagedBatch(self._commit_row(dataset, batch_id, kind, files, digest, good_rows, bad_rows, "sides", None))
 
     @staticmethod
     def _commit_row(dataset, batch_id, kind, files, digest, good_rows, bad_rows, layout, schema) -> dict:
@@ -221,7 +240,25 @@ class ResultStore:
         digest: str = "",
         extra: dict[str, DataFrame] | None = None,
     ) -> WriteReport:
-        """Store a validation's good and bad rows as a new batch and commit it.
+        """Store a validation's good and bad rows as a new batch and commit it."""
+        return self.commit(self.stage(dataset, v, kind=kind, files=files, digest=digest, extra=extra))
+
+    def commit(self, staged: "StagedBatch") -> WriteReport:
+        """Make a staged batch visible to readers."""
+        self._commit(staged.row)
+        r = staged.row
+        return WriteReport(r["dataset"], r["batch_id"], r["good_rows"], r["bad_rows"])
+
+    def stage(
+        self,
+        dataset: str,
+        v: Validation,
+        kind: str = "replace",
+        files=None,
+        digest: str = "",
+        extra: dict[str, DataFrame] | None = None,
+    ) -> "StagedBatch":
+        """Write a validation's good and bad rows as a new batch without committing it.
 
         An input with at least as many splits as the cluster has cores is stored in
         one pass: every row is read once and written to its side. A smaller input
@@ -231,7 +268,7 @@ class ResultStore:
         """
         small = v.source.rdd.getNumPartitions() < self.spark.sparkContext.defaultParallelism
         if small or SIDE_COLUMN in v.source.columns or REASONS in v.source.columns:
-            return self.write_sides(dataset, v.good, v.bad, kind=kind, files=files, digest=digest, extra=extra)
+            return self.stage_sides(dataset, v.good, v.bad, kind=kind, files=files, digest=digest, extra=extra)
         for key in extra or {}:
             if key not in EXTRA_SIDES:
                 raise ValueError(f"unknown extra side {key!r}")
@@ -262,10 +299,9 @@ class ResultStore:
                 job.result()
         counts = obs.get
         good_rows, bad_rows = int(counts.get("good", 0) or 0), int(counts.get("bad", 0) or 0)
-        self._commit(
+        return StagedBatch(
             self._commit_row(dataset, batch_id, kind, files, digest, good_rows, bad_rows, "split", stored.schema.json())
         )
-        return WriteReport(dataset, batch_id, good_rows, bad_rows)
 
     # ---- reading ----------------------------------------------------------
     def read(self, dataset: str, side: str, commits: list[dict] | None = None) -> DataFrame | None:

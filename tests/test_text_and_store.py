@@ -120,3 +120,16 @@ def test_one_pass_and_side_by_side_layouts_read_back_the_same(spark):
     one_pass.write("t", empty)
     assert one_pass.read("t", "bad").count() == 0
     assert "failure_reasons" in one_pass.read("t", "bad").columns
+
+
+def test_run_all_stops_at_the_first_dataset_that_raises(spark):
+    rows = spark.createDataFrame([(1,), (-1,)], "x int")
+    rules = spark.createDataFrame(
+        [(1, "a", "x", "integer", ">", "0"), (2, "b", "x", "integer", ">", "1.5"), (3, "c", "x", "integer", ">", "0")],
+        "id int, dataset string, column_name string, column_type string, operator string, value string",
+    )
+    datasets = [Dataset(1, "a", "src"), Dataset(2, "b", "src"), Dataset(3, "c", "src")]
+    store = _store(spark)
+    with pytest.raises(ValueError):
+        run_all(spark, datasets, lambda name: rows, rules, store)
+    assert [d for d in ("a", "b", "c") if store.visible(d)] == ["a"]
