@@ -1,8 +1,8 @@
-"""Command line for validation jobs, for use with ``spark-submit``.
+"""Command line for validation jobs, run with ``spark-submit`` or ``python -m rowguard.cli``.
 
-    spark-submit -m rowguard.cli run-dataset --name bond --source /data/bond_trades.parquet \\
+    spark-submit --py-files rowguard.zip rowguard/cli.py run-dataset --name bond --source /data/bond_trades.parquet \\
         --rules /data/validation_rules.parquet --store /results
-    spark-submit -m rowguard.cli run-all --tables /data --store /results [--resume]
+    python -m rowguard.cli run-all --tables /data --store /results [--resume]
 
 ``run-dataset`` validates one dataset and replaces its stored sides; ``run-all``
 validates every registered dataset of a table folder in registry order and
