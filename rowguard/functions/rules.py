@@ -18,7 +18,6 @@ import datetime as _dt
 import json
 import re
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -301,12 +300,6 @@ def all_of(conditions: list[Column]) -> Column:
     return level[0]
 
 
-def any_of(conditions: list[Column]) -> Column:
-    if not conditions:
-        return F.lit(False)
-    return reduce(lambda a, b: a | b, conditions)
-
-
 def type_label(dtype: T.DataType) -> str:
     """The rule type label a new rule on a column of this type gets."""
     if isinstance(dtype, T.IntegralType):

@@ -56,7 +56,7 @@ class Segment:
 
     def slots(self) -> Column:
         if self.array is not None:
-            messages = F.from_json(F.lit(_json_list([r.message for r in self.rules])), "array<string>")
+            messages = F.from_json(F.lit(json.dumps([r.message for r in self.rules])), "array<string>")
             return F.zip_with(
                 self.array, messages, lambda ok, m: F.when(F.coalesce(ok, F.lit(False)), F.lit(None).cast("string")).otherwise(m)
             )
@@ -68,10 +68,6 @@ class Segment:
         )
 
 
-def _json_list(items: list[str]) -> str:
-    return json.dumps(items)
-
-
 @dataclass
 class Validation:
     """A compiled validation of one frame.

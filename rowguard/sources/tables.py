@@ -41,10 +41,6 @@ def rules_for(rules: DataFrame, dataset: str) -> list[Rule]:
     return [Rule.from_row(r) for r in rows]
 
 
-def all_rules(rules: DataFrame) -> list[Rule]:
-    return [Rule.from_row(r) for r in rules.orderBy("id").collect()]
-
-
 def registry_of(df: DataFrame) -> list[Dataset]:
     """Registered datasets from a frame with ``position, dataset, source_table``."""
     rows = df.orderBy("position").collect()
