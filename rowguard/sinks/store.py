@@ -71,9 +71,16 @@ class WriteReport:
 
 
 def fingerprint(df: DataFrame, rules, extra: str = "") -> str:
-    """A digest of a run's inputs: the source files, its schema and the rules."""
+    """A digest of a run's inputs: the source files, its schema and the rules.
+
+    A source that is not read from files has no file list to vouch for its
+    contents, so it gets a digest that never repeats and always counts as changed.
+    """
+    files = df.inputFiles()
+    if not files:
+        return f"unfiled-{uuid.uuid4().hex}"
     h = hashlib.sha256()
-    h.update(json.dumps(sorted(df.inputFiles())).encode())
+    h.update(json.dumps(sorted(files)).encode())
     h.update(df.schema.json().encode())
     h.update(json.dumps([[r.id, r.column_name, r.column_type, r.operator, r.value] for r in rules]).encode())
     h.update(extra.encode())

@@ -133,3 +133,20 @@ def test_run_all_stops_at_the_first_dataset_that_raises(spark):
     with pytest.raises(ValueError):
         run_all(spark, datasets, lambda name: rows, rules, store)
     assert [d for d in ("a", "b", "c") if store.visible(d)] == ["a"]
+
+
+def test_resume_skips_unchanged_file_sources_only(spark):
+    path = run_dir(spark, "resume-src")
+    spark.createDataFrame([(1,), (-1,)], "x int").write.parquet(path)
+    rules = spark.createDataFrame(
+        [(1, "a", "x", "integer", ">", "0")], "id int, dataset string, column_name string, column_type string, operator string, value string"
+    )
+    datasets = [Dataset(1, "a", "src")]
+    store = _store(spark)
+    run_all(spark, datasets, lambda name: spark.read.parquet(path), rules, store)
+    first = store.latest("a")["batch_id"]
+    run_all(spark, datasets, lambda name: spark.read.parquet(path), rules, store, only_stale=True)
+    assert store.latest("a")["batch_id"] == first
+    in_memory = spark.createDataFrame([(1,), (-1,)], "x int")
+    run_all(spark, datasets, lambda name: in_memory, rules, store, only_stale=True)
+    assert store.latest("a")["batch_id"] != first
