@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.llm.repeats import ROW, covered
-from rowguard.llm.tables import byte_rows, keyed_texts, real_id, stored, table
+from rowguard.llm.tables import byte_rows, keyed_texts, stored, table, whole_rows, with_rest
 from rowguard.llm.words import (
     NOT_ALPHANUMERIC,
     Alphabet,
@@ -87,11 +87,9 @@ def fingerprint_hits(texts: DataFrame, items: DataFrame, window: int = WINDOW) -
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, text_key, n_words, n_hit, items) of every document: words inside benchmark windows, and the item_ids
-    found, in order. ``text_key`` is the hash of the row's text."""
-    texts = keyed_texts(docs)
+    """Every row of ``docs`` with n_words, n_hit (words inside benchmark windows) and items (item_ids found, in order)."""
     items = stored(benchmark_windows(items, window), "benchmark-windows")
-    hits = stored(fingerprint_hits(texts, items, window), "benchmark-hits")
+    hits = stored(fingerprint_hits(keyed_texts(docs), items, window), "benchmark-hits")
     met = hits.join(items, "item_id").groupBy(*ROW).agg(F.collect_list(F.struct("item_id", "size", "windows")).alias("met"))
 
     def extend(batches):
@@ -114,13 +112,13 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
                 n_hit.append(int(hit.sum()))
                 found.append(sorted(set(own)))
             yield pa.RecordBatch.from_arrays(
-                [batch["order_id"], batch["text_key"], *(pa.array(x, pa.int64()) for x in (n_words, n_hit)), pa.array(found, pa.list_(pa.string()))],
-                [*ROW, "n_words", "n_hit", "items"],
+                [*(pa.array(x, pa.int64()) for x in (n_words, n_hit)), pa.array(found, pa.list_(pa.string())), batch["text"], batch["rest"]],
+                ["n_words", "n_hit", "items", "text", "rest"],
             )
 
-    schema = "order_id long, text_key long, n_words long, n_hit long, items array<string>"
-    checked = texts.join(met, ROW, "left").mapInArrow(extend, schema)
-    return checked.select(real_id(), "text_key", "n_words", "n_hit", "items")
+    rows = whole_rows(docs)
+    columns = with_rest("n_words long, n_hit long, items array<string>, text string", rows)
+    return rows.join(met, ROW, "left").mapInArrow(extend, columns).select("rest.*", "text", "n_words", "n_hit", "items")
 
 
 def is_contaminated():
@@ -129,7 +127,7 @@ def is_contaminated():
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its benchmark words and items, and whether it is contaminated."""
-    found = contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    found = contamination(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",

@@ -5,7 +5,7 @@ overlap: each line is in up to three. Where a window occurs again, all its lines
 neighbouring windows merge. The first occurrence stays (smallest doc_id, then furthest up).
 
 Lines are compared exactly. Windows of blank lines only are ignored, documents of fewer than three lines stay
-as they are, rows without text stay null, and rows equal in doc_id and text have the same coordinates, so neither is a
+as they are, rows without text count as one blank line, and rows equal in doc_id and text have the same coordinates, so neither is a
 repeat of the other.
 """
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from rowguard.llm.repeats import WINDOWS, covered, later_occurrences, paths, window_rows, with_spans
-from rowguard.llm.tables import byte_rows, keyed_texts, real_id, stored, table
+from rowguard.llm.tables import byte_rows, keyed_texts, stored, table, whole_rows, with_rest
 from rowguard.llm.words import Alphabet, mixed, window_hashes
 
 WINDOW = 3
@@ -45,7 +45,7 @@ def line_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, text_key, text, n_lines, n_removed) of every row; ``text_key`` is the hash of the row's old text."""
+    """Every row with all its columns, less the repeated lines of ``text``, and with n_lines and n_removed."""
 
     def keep(batches):
         for batch, rows in byte_rows(batches):
@@ -57,19 +57,18 @@ def without_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 n_lines.append(len(found))
                 n_removed.append(int(gone.sum()))
             yield pa.RecordBatch.from_pydict({
-                "order_id": batch["order_id"],
-                "text_key": batch["text_key"],
                 "text": pa.array(kept, pa.binary()).cast(pa.string()),
                 "n_lines": pa.array(n_lines, pa.int64()),
                 "n_removed": pa.array(n_removed, pa.int64()),
+                "rest": batch["rest"],
             })
 
-    texts = keyed_texts(docs)
-    spans = paths(later_occurrences(stored(line_windows(texts, window), "line-windows")), window)
-    schema = "order_id long, text_key long, text string, n_lines long, n_removed long"
-    return with_spans(texts, spans).mapInArrow(keep, schema).select(real_id(), "text_key", "text", "n_lines", "n_removed")
+    spans = paths(later_occurrences(stored(line_windows(keyed_texts(docs), window), "line-windows")), window)
+    rows = whole_rows(docs)
+    left = with_spans(rows, spans).mapInArrow(keep, with_rest("text string, n_lines long, n_removed long", rows))
+    return left.select("rest.*", "text", "n_lines", "n_removed")
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines seen earlier in the same company, with how many went."""
-    return without_repeated_lines(table(spark, folder, "documents")).drop("text_key")
+    return without_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.llm.components import components
-from rowguard.llm.tables import NO_ID, byte_rows, keyed_texts, real_id, stored, table
+from rowguard.llm.tables import NO_ID, byte_rows, keyed_texts, real_id, stored, table, whole_rows
 
 SHINGLE = 4
 DISTANCE = 4
@@ -114,15 +114,26 @@ def links(distinct: DataFrame, distance: int = DISTANCE) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """(order_id, text_key, fingerprint, component_id) of every row; component_id is the least doc_id reachable."""
+    """(order_id, text_key, fingerprint, component, component_id) of every row.
+
+    ``component`` names the group by its least fingerprint, ``component_id`` by the least doc_id in it.
+    """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     real = F.when(F.col("order_id") != NO_ID, F.col("order_id"))
     nodes = prints.groupBy("fingerprint").agg(F.min(real).alias("least_id"))
     groups = components(links(nodes.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint")
     labelled = nodes.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     least = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    by_print = labelled.join(least, "component").select("fingerprint", "component_id")
-    return prints.join(by_print, "fingerprint").select("order_id", "text_key", "fingerprint", "component_id")
+    by_print = labelled.join(least, "component").select("fingerprint", "component", "component_id")
+    return prints.join(by_print, "fingerprint").select("order_id", "text_key", "fingerprint", "component", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """One row of each group of near duplicates, with all its columns: the one with the smallest doc_id."""
+    row = F.struct((F.col("order_id") == NO_ID).alias("unnamed"), "order_id", "text_key")
+    kept = near_duplicates(docs, shingle, distance).groupBy("component").agg(F.min(row).alias("row")).select("row.order_id", "row.text_key")
+    rows = whole_rows(docs).join(kept, ["order_id", "text_key"]).dropDuplicates(["order_id", "text_key"])
+    return rows.select("rest.*", "text").select(docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

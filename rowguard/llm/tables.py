@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowguard.session import run_dir
 
@@ -29,17 +30,32 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keyed_texts(docs: DataFrame, text: str = "text") -> DataFrame:
+def _keys() -> list[Column]:
+    return [
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("order_id"),
+        F.xxhash64("text").alias("text_key"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    ]
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
     """(order_id, text_key, text) of every row; only these columns are read.
 
     ``order_id`` is doc_id with null first. Rows may share a doc_id, so a row is told
     apart by (order_id, text_key); rows equal in both are copies with equal results.
     """
-    return docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("order_id"),
-        F.xxhash64(text).alias("text_key"),
-        F.coalesce(F.col(text), F.lit("")).alias("text"),
-    )
+    return docs.select(*_keys())
+
+
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``keyed_texts`` with each row's other columns in the struct ``rest``, to be handed through unchanged."""
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    return docs.select(*_keys(), rest.alias("rest"))
+
+
+def with_rest(columns: str, rows: DataFrame) -> StructType:
+    """The schema of ``columns`` (DDL) and the struct ``rest`` of ``rows``."""
+    return StructType.fromDDL(columns).add(rows.schema["rest"])
 
 
 def real_id(order_id: str = "order_id"):

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowguard.llm.tables import byte_rows, keyed_texts, real_id, table
+from rowguard.llm.tables import byte_rows, keyed_texts, table, whole_rows, with_rest
 from rowguard.llm.words import NOT_ALPHANUMERIC, Alphabet
 
 #: Labelled documents that the model is fitted on at most, drawn by a hash of their ids.
@@ -148,7 +148,7 @@ def segments(at: np.ndarray, scores: np.ndarray) -> list[tuple[int, int, float]]
 
 
 def passages(texts: DataFrame, model: Model) -> DataFrame:
-    """``texts`` (order_id, text_key, text) as order_id, text_key, passages, surprise and evidence."""
+    """The ``whole_rows`` of a table as text, rest, passages, surprise and evidence."""
     shared = texts.sparkSession.sparkContext.broadcast(model._replace(weights=None))
 
     def scan(batches):
@@ -169,11 +169,11 @@ def passages(texts: DataFrame, model: Model) -> DataFrame:
                 evidence.append(sum(s for *_, s in own))
             kind = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("score", pa.float64())]))
             yield pa.RecordBatch.from_arrays(
-                [batch["order_id"], batch["text_key"], pa.array(found, kind), pa.array(surprise, pa.float64()), pa.array(evidence, pa.float64())],
-                ["order_id", "text_key", "passages", "surprise", "evidence"],
+                [batch["text"], pa.array(found, kind), pa.array(surprise, pa.float64()), pa.array(evidence, pa.float64()), batch["rest"]],
+                ["text", "passages", "surprise", "evidence", "rest"],
             )
 
-    return texts.mapInArrow(scan, f"order_id long, text_key long, {PASSAGES}, surprise double, evidence double")
+    return texts.mapInArrow(scan, with_rest(f"text string, {PASSAGES}, surprise double, evidence double", texts))
 
 
 def _features(surprise: np.ndarray, evidence: np.ndarray) -> np.ndarray:
@@ -182,9 +182,9 @@ def _features(surprise: np.ndarray, evidence: np.ndarray) -> np.ndarray:
 
 def _logistic(docs: DataFrame, sample: DataFrame, model: Model) -> np.ndarray:
     """Weights of the features, by Newton steps with a small ridge; at most SAMPLE documents."""
-    texts = keyed_texts(docs).join(F.broadcast(sample.select("order_id")), "order_id", "left_semi")
-    scanned = passages(texts, model).select("order_id", "surprise", "evidence")
-    rows = scanned.join(F.broadcast(sample), "order_id").dropDuplicates(["order_id"]).toPandas()
+    labelled = whole_rows(docs.select("doc_id", "text")).join(F.broadcast(sample), "order_id")
+    labelled = labelled.withColumn("rest", F.struct("order_id", "toxic"))
+    rows = passages(labelled, model).select("rest.*", "surprise", "evidence").dropDuplicates(["order_id"]).toPandas()
     x, y = _features(rows["surprise"].to_numpy(), rows["evidence"].to_numpy()), rows["toxic"].to_numpy(float)
     weights, ridge = np.zeros(3), np.diag([1e-3, 0.1, 0.1])
     for _ in range(50):
@@ -198,17 +198,16 @@ def _logistic(docs: DataFrame, sample: DataFrame, model: Model) -> np.ndarray:
 
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, text_key, score, passages) of every row; ``text_key`` is the hash of its text."""
+    """Every row of ``docs`` with its score from 0 to 1 and its passages."""
     bias, surprise, evidence = (F.lit(float(w)) for w in model.weights)
     total = bias + surprise * F.col("surprise") / 10 + evidence * F.log1p("evidence")
-    found = passages(keyed_texts(docs), model)
-    return found.select(real_id(), "text_key", (1 / (1 + F.exp(-total))).alias("score"), "passages")
+    return passages(whole_rows(docs), model).select("rest.*", "text", (1 / (1 + F.exp(-total))).alias("score"), "passages")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity from 0 to 1, learned from the labels that are not held out."""
     docs = table(spark, folder, "documents")
-    found = scored(docs, fitted(docs, table(spark, folder, "labels")))
+    found = scored(docs.select("doc_id", "text"), fitted(docs, table(spark, folder, "labels")))
     return found.select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages"
     )
