@@ -43,30 +43,28 @@ def later_occurrences(windows: DataFrame) -> DataFrame:
     later = (F.col("order_id") > F.col("source_id")) | (
         (F.col("order_id") == F.col("source_id")) & (F.col("start") > F.col("source_start"))
     )
-    return windows.join(first, ["hash", "check"]).where(later).select(*ROW, "start", "source_id", "source_start")
+    return windows.join(first, ["hash", "check"]).where(later).select(*ROW, "start", F.lit(1).alias("n"), "source_id", "source_start")
 
 
 def paths(later: DataFrame, size: int) -> DataFrame:
-    """Neighbouring windows whose first occurrences are neighbours too, joined into one span.
+    """Runs of ``n`` windows that follow each other here and at their source, joined into one span.
 
     Returns order_id, text_key, start, length (in words or lines), source_id and source_start.
     """
-    within = Window.partitionBy(*ROW).orderBy("start")
+    within = Window.partitionBy(*ROW).orderBy("start", "n")
     goes_on = (
-        (F.lag("start").over(within) == F.col("start") - 1)
+        (F.lag(F.col("start") + F.col("n")).over(within) == F.col("start"))
         & (F.lag("source_id").over(within) == F.col("source_id"))
-        & (F.lag("source_start").over(within) == F.col("source_start") - 1)
+        & (F.lag(F.col("source_start") + F.col("n")).over(within) == F.col("source_start"))
     )
-    breaks = F.when(goes_on, 0).otherwise(1)
     return (
-        later.dropDuplicates([*ROW, "start"])
-        .withColumn("new", breaks)
-        .withColumn("path", F.sum("new").over(within))
+        later.withColumn("new", F.when(goes_on, 0).otherwise(1))
+        .withColumn("path", F.sum("new").over(within.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*ROW, "path")
         .agg(
             F.min("start").alias("start"),
-            (F.count("*") + size - 1).cast("int").alias("length"),
-            F.min_by("source_id", "start").alias("source_id"),
+            (F.sum("n") + size - 1).cast("int").alias("length"),
+            F.first("source_id").alias("source_id"),
             F.min("source_start").alias("source_start"),
         )
         .drop("path")

@@ -1,11 +1,14 @@
 """Removal of word sequences that a corpus has already seen, by compacting a de Bruijn graph.
 
-A window of WINDOW consecutive words is an edge of the graph, and documents are walks over it. Only
-edges that occur twice matter, and few do. So edges are first represented by an anchor: the
-least hash among the shorter word runs inside. Equal edges have equal anchors, and neighbouring edges mostly
-share theirs, so a corpus has far fewer anchors than edges. Edges whose anchor occurs once are left out.
-The others meet in a join that gives each its first occurrence. Edges that follow each other both
-here and at their source form a nonbranching path and are compacted into one span with its source coordinates.
+A window of WINDOW consecutive words is an edge of the graph, and documents are walks over it. Each edge
+has an anchor, the least hash among the shorter word runs inside, and neighbouring edges mostly share it.
+Edges that follow each other under one anchor form a path, which is compared as a whole:
+
+1. Anchors are counted. Most occur once in the corpus, and their edges are left out.
+2. Equal paths meet in a join, which gives each its first occurrence. All others are repeats.
+3. Only where an anchor has several paths does the graph branch. There the edges of each path's first
+   occurrence are compared one by one.
+4. Paths that follow each other both here and at their source are compacted into one span with its source coordinates.
 
 Words are split at blanks (space, tab, line breaks) and compared exactly. Windows are judged on the input, not on
 what is left. Documents shorter than a window keep everything, rows without text have no words, and rows equal in
@@ -21,13 +24,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowguard.llm.repeats import WINDOWS, covered, later_occurrences, paths, window_rows, with_spans
+from rowguard.llm.repeats import ROW, covered, later_occurrences, paths, with_spans
 from rowguard.llm.tables import byte_rows, keyed_texts, real_id, stored, table
-from rowguard.llm.words import BLANKS, Alphabet, chosen_minima, maybe_in, membership, sliding, window_hashes
+from rowguard.llm.words import (
+    BLANKS,
+    Alphabet,
+    chosen_minima,
+    maybe_in,
+    membership,
+    sliding,
+    span_hashes,
+    window_hashes,
+)
 
 WINDOW = 20
 #: Words of an anchor. Longer ones repeat less by chance, shorter ones are fewer.
-ANCHOR = 10
+ANCHOR = 8
 FILTER_BITS = 28
 
 
@@ -47,8 +59,12 @@ def anchors(texts: DataFrame, window: int) -> DataFrame:
     return texts.select("text").mapInArrow(count, "anchor long, n byte").groupBy("anchor").agg(F.sum("n").alias("n"))
 
 
-def edges(texts: DataFrame, window: int, repeated) -> DataFrame:
-    """The windows whose anchor may occur twice."""
+def walks(texts: DataFrame, window: int, repeated) -> DataFrame:
+    """The paths whose anchor may occur twice, with a short hash of each edge.
+
+    ``loops`` marks documents in which an anchor follows itself; edges may then repeat within one path.
+    """
+    names = ("anchor", "path", "order_id", "text_key", "start", "edges", "loops")
 
     def find(batches):
         words = Alphabet(BLANKS)
@@ -57,19 +73,48 @@ def edges(texts: DataFrame, window: int, repeated) -> DataFrame:
                 hashes = words.word_hashes(text)
                 if len(hashes) < window:
                     continue
-                anchor = sliding(np.minimum, window_hashes(hashes, ANCHOR), window - ANCHOR + 1)
-                starts = np.flatnonzero(maybe_in(repeated.value, anchor))
-                if len(starts):
-                    yield window_rows(order_id, text_key, starts, window_hashes(hashes, window)[starts], anchor[starts])
-
-    return texts.mapInArrow(find, WINDOWS)
+                runs = window_hashes(hashes, ANCHOR)
+                anchor = sliding(np.minimum, runs, window - ANCHOR + 1)
+                starts = np.flatnonzero(np.diff(anchor, prepend=~anchor[:1]))
+                ends = np.append(starts[1:], len(anchor))
+                kept = maybe_in(repeated.value, anchor[starts])
+                if not kept.any():
+                    continue
+                chosen = runs[chosen_minima(runs, window - ANCHOR + 1)]
+                edges = (window_hashes(hashes, window)[np.repeat(kept, ends - starts)] >> np.uint64(32)).astype(np.uint32)
+                starts, ends = starts[kept], ends[kept]
+                offsets = np.append(0, np.cumsum(ends - starts)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(anchor[starts].view(np.int64)),
+                        pa.array(span_hashes(hashes, starts, ends + window - 1).view(np.int64)),
+                        pa.array(np.full(len(starts), order_id)),
+                        pa.array(np.full(len(starts), text_key)),
+                        pa.array(starts.astype(np.int32)),
+                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(edges.view(np.int32))),
+                        pa.array(np.full(len(starts), bool((chosen[1:] == chosen[:-1]).any()))),
+                    ],
+                    names,
+                )
+
+    schema = "anchor long, path long, order_id long, text_key long, start int, edges array<int>, loops boolean"
+    return texts.mapInArrow(find, schema)
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Spans of at least ``window`` words that occur earlier in the corpus, with the coordinates of that source."""
     texts = keyed_texts(docs)
-    repeated = membership(anchors(texts, window).where("n > 1"), "anchor", FILTER_BITS)
-    return paths(later_occurrences(stored(edges(texts, window, repeated), "repeated-windows")), window)
+    walk = walks(texts, window, membership(anchors(texts, window).where("n > 1"), "anchor", FILTER_BITS))
+    here = F.struct("order_id", "start")
+    first = walk.groupBy("anchor", "path").agg(F.min(here).alias("source"), F.max("loops").alias("loops"))
+    branching = first.groupBy("anchor").agg((F.max("loops") | (F.min("path") != F.max("path"))).alias("branches"))
+    met = walk.drop("loops").join(first.drop("loops").join(branching, "anchor"), ["anchor", "path"])
+    met = met.withColumn("later", here > F.col("source")).where("later OR branches")
+    met = stored(met.withColumn("n", F.size("edges")).withColumn("edges", F.when(~F.col("later"), F.col("edges"))), "paths")
+    whole = met.where("later").select(*ROW, "start", "n", F.col("source.order_id").alias("source_id"), F.col("source.start").alias("source_start"))
+    edges = met.where("NOT later").select(F.col("anchor").alias("hash"), *ROW, "start", F.posexplode("edges").alias("i", "check"))
+    single = later_occurrences(edges.withColumn("start", F.col("start") + F.col("i")))
+    return paths(whole.union(single), window)
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -18,8 +18,12 @@ from pyspark.sql import DataFrame
 #: A single blank between two non-blank characters: the only place where texts are cut.
 CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 BLANK_RUN = re.compile(r"\s\s")
-#: Words kept per worker (about 200 bytes each) before the cache starts afresh.
-CACHED_WORDS = 1_000_000
+#: Words kept per worker (about 200 bytes each) before the older half is forgotten.
+CACHED_WORDS = 500_000
+#: Words that every normalizer and word splitter here leaves in one piece, but for lower case.
+PLAIN_WORD = re.compile("[A-Za-zß-öø-ÿÀ-ÖØ-Þ]+")
+#: A mark after such a word, or after a digit, is encoded apart from it.
+MARKED_END = re.compile("[0-9A-Za-zß-öø-ÿÀ-ÖØ-Þ][,.]")
 #: Longer pieces are encoded each time, so that the cache's size stays bounded.
 LONGEST_CACHED = 100
 
@@ -29,25 +33,50 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: itself if printable, else the next from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class _Pieces(dict):
     """The ids of ``prefix`` + piece as bytes."""
 
     def __init__(self, tokenizer, prefix: str, kind: str):
         self.tokenizer, self.prefix, self.kind = tokenizer, prefix, kind
         self.marks = {mark: self.encoded(mark) for mark in ",."}
+        self.letters, self.older = _byte_letters(), {}
+        normalizer = tokenizer.normalizer
+        self.lower = normalizer is not None and normalizer.normalize_str("Ab") == "ab"
+        self.lead = tokenizer.pre_tokenizer.pre_tokenize_str(f"{prefix}ab")[0][0].removesuffix("ab")
 
     def __missing__(self, piece: str) -> bytes:
-        if piece[-1:] in self.marks and piece[-2:-1].isalnum():  # a mark after a word is encoded apart from it
-            ids = self[piece[:-1]] + self.marks[piece[-1]]
-        else:
-            ids = self.encoded(self.prefix + piece)
+        ids = self.older.get(piece)
+        if ids is None:
+            if MARKED_END.fullmatch(piece[-2:]):
+                ids = self[piece[:-1]] + self.marks[piece[-1]]
+            elif PLAIN_WORD.fullmatch(piece):
+                ids = self.merged(piece)
+            else:
+                ids = self.encoded(self.prefix + piece)
         if len(piece) <= LONGEST_CACHED:
             self[piece] = ids
         return ids
 
+    def merged(self, word: str) -> bytes:
+        """As ``encoded``, but straight from the model, which is three times as fast."""
+        word = (word.lower() if self.lower else word).encode().decode("latin-1").translate(self.letters)
+        return np.array([token.id for token in self.tokenizer.model.tokenize(self.lead + word)], self.kind).tobytes()
+
     def encoded(self, piece: str) -> bytes:
         return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.kind).tobytes()
 
+    def age(self) -> None:
+        if len(self) > CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+
 
 class Encoder:
     """Encodes texts with one tokenizer file."""
@@ -63,9 +92,8 @@ class Encoder:
 
     def ids(self, text: str) -> bytes:
         """All ids of ``text`` as an array of ``kind``, in bytes."""
-        if len(self.spaced) + len(self.plain) > CACHED_WORDS:
-            self.spaced.clear()
-            self.plain.clear()
+        self.spaced.age()
+        self.plain.age()
         if BLANK_RUN.search(text):
             return b"".join(map(self.plain.__getitem__, CUT.split(text)))
         spaced, plain, lines = self.spaced.__getitem__, self.plain.__getitem__, []
