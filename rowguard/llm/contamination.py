@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.llm.repeats import ROW, covered
-from rowguard.llm.tables import byte_rows, keyed_texts, stored, table, whole_rows, with_rest
+from rowguard.llm.tables import byte_rows, in_large_batches, keyed_texts, stored, table, whole_rows, with_rest
 from rowguard.llm.words import (
     NOT_ALPHANUMERIC,
     Alphabet,
@@ -82,7 +82,7 @@ def fingerprint_hits(texts: DataFrame, items: DataFrame, window: int = WINDOW) -
                         [*ROW, "print"],
                     )
 
-    found = texts.mapInArrow(find, "order_id long, text_key long, print long")
+    found = texts.mapInArrow(in_large_batches(find), "order_id long, text_key long, print long")
     return found.join(prints, "print").select(*ROW, "item_id").distinct()
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from rowguard.llm.repeats import WINDOWS, covered, later_occurrences, paths, window_rows, with_spans
-from rowguard.llm.tables import byte_rows, keyed_texts, stored, table, whole_rows, with_rest
+from rowguard.llm.tables import byte_rows, in_large_batches, keyed_texts, stored, table, whole_rows, with_rest
 from rowguard.llm.words import Alphabet, mixed, window_hashes
 
 WINDOW = 3
@@ -41,7 +41,7 @@ def line_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
                 first, second = window_hashes(hashes, window), window_hashes(mixed(hashes), window)
                 yield window_rows(order_id, text_key, at, first[at], second[at])
 
-    return texts.mapInArrow(find, WINDOWS)
+    return texts.mapInArrow(in_large_batches(find), WINDOWS)
 
 
 def without_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:

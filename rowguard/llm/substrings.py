@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.llm.repeats import ROW, covered, later_occurrences, paths, with_spans
-from rowguard.llm.tables import byte_rows, keyed_texts, real_id, stored, table
+from rowguard.llm.tables import byte_rows, in_large_batches, keyed_texts, real_id, stored, table
 from rowguard.llm.words import (
     BLANKS,
     Alphabet,
@@ -98,7 +98,7 @@ def walks(texts: DataFrame, window: int, repeated) -> DataFrame:
                 )
 
     schema = "anchor long, path long, order_id long, text_key long, start int, edges array<int>, loops boolean"
-    return texts.mapInArrow(find, schema)
+    return texts.mapInArrow(in_large_batches(find), schema)
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -106,7 +106,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts = keyed_texts(docs)
     walk = walks(texts, window, membership(anchors(texts, window).where("n > 1"), "anchor", FILTER_BITS))
     here = F.struct("order_id", "start")
-    first = walk.groupBy("anchor", "path").agg(F.min(here).alias("source"), F.max("loops").alias("loops"))
+    first = stored(walk.groupBy("anchor", "path").agg(F.min(here).alias("source"), F.max("loops").alias("loops")), "first-paths")
     branching = first.groupBy("anchor").agg((F.max("loops") | (F.min("path") != F.max("path"))).alias("branches"))
     met = walk.drop("loops").join(first.drop("loops").join(branching, "anchor"), ["anchor", "path"])
     met = met.withColumn("later", here > F.col("source")).where("later OR branches")

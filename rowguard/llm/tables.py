@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,7 @@ from rowguard.session import run_dir
 
 #: Stands for a missing document id wherever ids are ordered: before every real one.
 NO_ID = -(2**63)
+AT_ONCE = 20_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +68,20 @@ def byte_rows(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterat
     """Each Arrow batch with its texts as UTF-8 bytes."""
     for batch in batches:
         yield batch, batch.column(column).cast(pa.binary()).to_pylist()
+
+
+def in_large_batches(find: Callable) -> Callable:
+    """For a mapInArrow function that yields a batch per text: hands on about AT_ONCE rows at a time."""
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in find(batches):
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= AT_ONCE:
+                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                held, rows = [], 0
+        if held:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+    return merged
