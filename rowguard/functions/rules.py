@@ -135,7 +135,9 @@ def text_to_whole(text: Column, target: str = "int") -> Column:
 
 
 def text_to_double(text: Column) -> Column:
-    return text.try_cast("double")
+    """A plain or exponent number; words that a cast would accept, such as NaN or 12d, are null."""
+    number = strip_blanks(text).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
+    return F.when(number, text.try_cast("double"))
 
 
 def _timestamp_constant(text: str) -> Column:

@@ -43,7 +43,7 @@ def add_rules(rules: DataFrame, new: DataFrame, order: list[str]) -> DataFrame:
     Contents are copied unchanged: duplicates and missing constants are allowed.
     """
     top = _max_id(rules)
-    numbered = with_sequence(new, [F.col(c).asc() for c in order], "_pos")
+    numbered = with_sequence(new, order, "_pos")
     added = numbered.select((F.lit(top) + F.col("_pos")).cast("int").alias("id"), *_rule_fields(numbered))
     return rules.select(*RULE_COLUMNS).unionByName(added)
 
@@ -77,7 +77,7 @@ def apply_requests(rules: DataFrame, requests: DataFrame) -> DataFrame:
     Deletes are first reduced to the latest one per id.
     """
     top = _max_id(rules)
-    adds = with_sequence(request_adds(requests), [F.col(c).asc() for c in REQUEST_ORDER], "_pos")
+    adds = with_sequence(request_adds(requests), REQUEST_ORDER, "_pos")
     added = adds.select(
         (F.lit(top) + F.col("_pos")).cast("int").alias("id"),
         *_rule_fields(adds),

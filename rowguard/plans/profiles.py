@@ -138,7 +138,7 @@ def late_arrivals(spark: SparkSession, root: str, max_days: int = 1) -> DataFram
 def classify_number_text(text: F.Column) -> F.Column:
     """How a text cell reads as a number; the first matching class wins."""
     t = strip_blanks(text)
-    digits = r"^[+-]?[0-9]+$"
+    digits = r"^[+-]?[0-9]+\z"
     return (
         F.when(text.isNull(), "null")
         .when(text.rlike(digits) & text.try_cast("int").isNotNull(), "integer")

@@ -2,26 +2,20 @@
 
 Layout under the store root::
 
-    <root>/<dataset>/split/batch-<id>/stored_side=good/   one run's good rows
-    <root>/<dataset>/split/batch-<id>/stored_side=bad/    its bad rows, with failure_reasons
-    <root>/_commits/                                      one appended row per finished run
+    <root>/<dataset>/good/batch-<id>/   one run's good rows
+    <root>/<dataset>/bad/batch-<id>/    its bad rows, with failure_reasons
+    <root>/_commits/commit-<id>/        one row per finished run
 
-(Sides written separately, by ``write_sides``, go to ``<root>/<dataset>/<side>/batch-<id>/``.)
-
-A run writes both sides into folders no one has seen yet, then appends its
+A run writes both sides into folders no one has seen yet, then adds its
 commit row. Readers see only committed batches: from a dataset's latest
 ``replace`` commit onwards, plus the ``append`` commits after it. A run that dies
 half way therefore leaves nothing visible, and a rerun replaces a dataset as a
 whole. Nothing is overwritten or deleted in place; superseded batches stay on
 storage until an operator removes them.
 
-A large validation is stored in one pass over its input: every row is written
-once, partitioned by its side (``<batch>/stored_side=good|bad``), and reasons
-are computed only for bad rows. A small input (fewer splits than cores) is
-stored as two concurrent jobs, one per side. The stored schema is kept in the commit
-row, so a side without rows still reads back with its full schema. The rows of
-each side are counted with an ``Observation`` on the write itself rather than
-with a second pass over the data.
+The sides are two map-only jobs over the same input, so the layout is the same at any size and a format with
+pushdown skips rows of the other side. The rows of each side are counted with an ``Observation`` on the write
+itself rather than with a second pass over the data.
 """
 
 from __future__ import annotations
@@ -32,22 +26,19 @@ from concurrent.futures import ThreadPoolExecutor
 import time
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rowguard.functions.rules import col
 from rowguard.operators.records import stringify
-from rowguard.operators.validate import REASONS, Validation
+from rowguard.operators.validate import Validation
 
 COMMIT_SCHEMA = (
     "dataset string, batch_id string, kind string, seq bigint, files array<string>, "
-    "fingerprint string, good_rows bigint, bad_rows bigint, layout string, stored_schema string"
+    "fingerprint string, good_rows bigint, bad_rows bigint"
 )
-# Partition column of a batch written in one pass; its value is the side.
-SIDE_COLUMN = "stored_side"
 SIDES = ("good", "bad")
 # Extra frames a batch may carry next to its sides, such as the landing files it processed.
 EXTRA_SIDES = ("files",)
@@ -71,7 +62,7 @@ class WriteReport:
 
 
 def fingerprint(df: DataFrame, rules, extra: str = "") -> str:
-    """A digest of a run's inputs: the source files, its schema and the rules.
+    """A digest of a run's inputs: the source files with size and time, its schema and the rules.
 
     A source that is not read from files has no file list to vouch for its
     contents, so it gets a digest that never repeats and always counts as changed.
@@ -80,7 +71,10 @@ def fingerprint(df: DataFrame, rules, extra: str = "") -> str:
     if not files:
         return f"unfiled-{uuid.uuid4().hex}"
     h = hashlib.sha256()
-    h.update(json.dumps(sorted(files)).encode())
+    # Names alone miss a file that was overwritten in place.
+    listed = df.sparkSession.read.format("binaryFile").load([unquote(f) for f in files])
+    for row in listed.select("path", "length", F.unix_micros("modificationTime")).orderBy("path").toLocalIterator():
+        h.update(json.dumps(list(row)).encode())
     h.update(df.schema.json().encode())
     h.update(json.dumps([[r.id, r.column_name, r.column_type, r.operator, r.value] for r in rules]).encode())
     h.update(extra.encode())
@@ -125,7 +119,7 @@ class ResultStore:
     def commits(self) -> DataFrame:
         """All commit rows; empty when nothing was ever stored."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.commits_path}/commit-*")
         except AnalysisException as e:
             if path_missing(e):
                 return self.spark.createDataFrame([], COMMIT_SCHEMA)
@@ -155,18 +149,14 @@ class ResultStore:
 
     def _commit(self, row: dict) -> None:
         df = self.spark.createDataFrame([row], COMMIT_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self.commits_path)
+        # A folder of its own for each commit: writers that share one would delete each other's unfinished files.
+        df.coalesce(1).write.mode("errorifexists").parquet(f"{self.commits_path}/commit-{uuid.uuid4().hex}")
 
     # ---- paths ------------------------------------------------------------
-    def side_path(self, dataset: str, side: str, batch_id: str, layout: str = "sides") -> str:
+    def side_path(self, dataset: str, side: str, batch_id: str) -> str:
         """Folder of one side of one batch."""
-        if layout == "split":
-            return f"{self.batch_path(dataset, batch_id)}/{SIDE_COLUMN}={side}"
         return f"{self.root}/{dataset}/{side}/batch-{batch_id}"
 
-    def batch_path(self, dataset: str, batch_id: str) -> str:
-        return f"{self.root}/{dataset}/split/batch-{batch_id}"
-
     # ---- writing ----------------------------------------------------------
     def _prepare(self, df: DataFrame) -> DataFrame:
         return stringify(df) if self.stringify else df
@@ -221,10 +211,10 @@ class ResultStore:
             good_rows, bad_rows = good_job.result(), bad_job.result()
             for job in extra_jobs:
                 job.result()
-        return StagedBatch(self._commit_row(dataset, batch_id, kind, files, digest, good_rows, bad_rows, "sides", None))
+        return StagedBatch(self._commit_row(dataset, batch_id, kind, files, digest, good_rows, bad_rows))
 
     @staticmethod
-    def _commit_row(dataset, batch_id, kind, files, digest, good_rows, bad_rows, layout, schema) -> dict:
+    def _commit_row(dataset, batch_id, kind, files, digest, good_rows, bad_rows) -> dict:
         return {
             "dataset": dataset,
             "batch_id": batch_id,
@@ -234,8 +224,6 @@ class ResultStore:
             "fingerprint": digest,
             "good_rows": good_rows,
             "bad_rows": bad_rows,
-            "layout": layout,
-            "stored_schema": schema,
         }
 
     def write(
@@ -265,50 +253,8 @@ class ResultStore:
         digest: str = "",
         extra: dict[str, DataFrame] | None = None,
     ) -> "StagedBatch":
-        """Write a validation's good and bad rows as a new batch without committing it.
-
-        An input with at least as many splits as the cluster has cores is stored in
-        one pass: every row is read once and written to its side. A smaller input
-        is stored as two concurrent jobs, one per side, which keeps more cores busy
-        than its few splits would. An input that already has a column named like
-        the side column or the reasons column is always stored side by side.
-        """
-        small = v.source.rdd.getNumPartitions() < self.spark.sparkContext.defaultParallelism
-        if small or SIDE_COLUMN in v.source.columns or REASONS in v.source.columns:
-            return self.stage_sides(dataset, v.good, v.bad, kind=kind, files=files, digest=digest, extra=extra)
-        for key in extra or {}:
-            if key not in EXTRA_SIDES:
-                raise ValueError(f"unknown extra side {key!r}")
-        batch_id = f"{time.time_ns() // 1000:016d}-{uuid.uuid4().hex[:8]}"
-        ok = v.verdict
-        both = v.source.select(
-            *[col(c) for c in v.source.columns],
-            F.when(~ok, v.reason_slots()).alias(REASONS),
-            F.when(ok, F.lit("good")).otherwise(F.lit("bad")).alias(SIDE_COLUMN),
-        )
-        stored = self._prepare(both)
-        obs = Observation()
-        side = F.col(SIDE_COLUMN)
-        observed = stored.observe(
-            obs, F.count_if(side == "good").alias("good"), F.count_if(side == "bad").alias("bad")
-        )
-        with ThreadPoolExecutor(max_workers=1 + len(extra or {})) as pool:
-            main = pool.submit(
-                observed.write.mode("errorifexists").format(self.fmt).options(**self.options).partitionBy(SIDE_COLUMN).save,
-                self.batch_path(dataset, batch_id),
-            )
-            extra_jobs = [
-                pool.submit(frame.write.mode("errorifexists").parquet, self.side_path(dataset, key, batch_id))
-                for key, frame in (extra or {}).items()
-            ]
-            main.result()
-            for job in extra_jobs:
-                job.result()
-        counts = obs.get
-        good_rows, bad_rows = int(counts.get("good", 0) or 0), int(counts.get("bad", 0) or 0)
-        return StagedBatch(
-            self._commit_row(dataset, batch_id, kind, files, digest, good_rows, bad_rows, "split", stored.schema.json())
-        )
+        """Write a validation's good and bad rows as a new batch without committing it."""
+        return self.stage_sides(dataset, v.good, v.bad, kind=kind, files=files, digest=digest, extra=extra)
 
     # ---- reading ----------------------------------------------------------
     def read(self, dataset: str, side: str, commits: list[dict] | None = None) -> DataFrame | None:
@@ -321,27 +267,8 @@ class ResultStore:
             raise ValueError(f"side must be one of {SIDES + EXTRA_SIDES}")
         if not commits:
             return None
-        frames = []
-        plain = [self.side_path(dataset, side, c["batch_id"]) for c in commits if c.get("layout") != "split"]
-        if plain:
-            frames.append(self.spark.read.format(self.fmt).options(**self.options).load(plain))
-        split = [c for c in commits if c.get("layout") == "split"]
-        if split:
-            schema = T.StructType.fromJson(json.loads(split[-1]["stored_schema"]))
-            paths = [self.batch_path(dataset, c["batch_id"]) for c in split]
-            df = (
-                self.spark.read.format(self.fmt)
-                .options(**self.options)
-                .schema(schema)
-                .load(paths)
-                .where(F.col(SIDE_COLUMN) == side)
-                .drop(SIDE_COLUMN)
-            )
-            frames.append(df.drop(REASONS) if side == "good" else df)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f, allowMissingColumns=True)
-        return out
+        paths = [self.side_path(dataset, side, c["batch_id"]) for c in commits]
+        return self.spark.read.format(self.fmt).options(**self.options).load(paths)
 
     def committed_counts(self, datasets: list[str]) -> DataFrame:
         """Rows per dataset and side as recorded by the commits readers see.

@@ -76,10 +76,21 @@ def test_sequence_is_consecutive_across_partitions(spark):
     keys = list(range(n))
     random.Random(1).shuffle(keys)
     df = spark.createDataFrame([(k,) for k in keys], "k int").repartition(7)
-    got = with_sequence(df, [F.col("k")], "pos", start=10).collect()
+    got = with_sequence(df, ["k"], "pos", start=10).collect()
     assert sorted((r["k"], r["pos"]) for r in got) == [(k, k + 10) for k in range(n)]
 
 
+def test_large_batch_of_added_rules_loses_none_and_repeats_no_id(spark):
+    n = 100_000
+    old = spark.createDataFrame([(7, "e", "q", "integer", ">", "0")], RULES)
+    new = spark.range(n, numPartitions=16).selectExpr(
+        "id AS request_id", "timestamp_seconds(id % 977) AS requested_at", "'e' AS dataset", "'q' AS column_name",
+        "'integer' AS column_type", "'>' AS operator", "cast(id AS string) AS value",
+    )
+    got = ruleset.add_rules(old, new, ["requested_at", "request_id"])
+    assert got.selectExpr("count(*)", "count(distinct id)", "min(id)", "max(id)").first() == (n + 1, n + 1, 7, n + 7)
+
+
 def test_merge_keeps_latest_whatever_the_batches(spark):
     schema = "trade_id long, qty int, received_at timestamp"
     rows = [(1, 5, ts(1)), (1, 6, ts(3)), (1, 6, ts(3)), (2, 1, ts(2)), (3, 9, ts(1)), (3, 8, ts(1))]

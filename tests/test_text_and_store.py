@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from rowguard.operators.records import stringify
 from rowguard.operators.validate import validate
 from rowguard.plans.jobs import run_all, run_dataset
 from rowguard.session import run_dir
-from rowguard.sinks.store import ResultStore
+from rowguard.sinks.store import ResultStore, fingerprint
 from rowguard.sources.tables import Dataset
 
 
@@ -103,23 +104,34 @@ def test_uncommitted_side_is_invisible_and_resume_reruns_stale_datasets(spark):
     assert len(store.visible("a")) == 1
 
 
-def test_one_pass_and_side_by_side_layouts_read_back_the_same(spark):
-    df = spark.createDataFrame([(i, float(i % 7) - 2.0) for i in range(200)], "i int, x double").repartition(16)
-    v = validate(df, [Rule(1, "t", "x", "float", ">", "0")])
-    one_pass = _store(spark)
-    one_pass.write("t", v)
-    assert one_pass.latest("t")["layout"] == "split"
-    sides = _store(spark)
-    sides.write_sides("t", v.good, v.bad)
-    for side in ("good", "bad"):
-        a = sorted(tuple(r) for r in one_pass.read("t", side).collect())
-        b = sorted(tuple(r) for r in sides.read("t", side).collect())
-        assert a == b and len(a) > 0
-        assert one_pass.read("t", side).columns == sides.read("t", side).columns
-    empty = validate(df, [])
-    one_pass.write("t", empty)
-    assert one_pass.read("t", "bad").count() == 0
-    assert "failure_reasons" in one_pass.read("t", "bad").columns
+def test_stored_columns_do_not_depend_on_the_number_of_splits(spark):
+    rows = spark.createDataFrame([(i, float(i % 7) - 2.0) for i in range(200)], "i int, x double")
+    for splits in (2, 16):
+        v = validate(rows.repartition(splits), [Rule(1, "t", "x", "float", ">", "0")])
+        store = _store(spark)
+        store.write("t", v)
+        assert store.read("t", "good").columns == ["i", "x"]
+        assert store.read("t", "bad").columns == ["i", "x", "failure_reasons"]
+        assert store.read("t", "good").count() + store.read("t", "bad").count() == 200
+
+
+def test_simultaneous_commits_all_become_visible(spark):
+    store = _store(spark)
+    v = validate(spark.createDataFrame([(1,), (-1,)], "x int"), [Rule(1, "t", "x", "integer", ">", "0")])
+    names = [f"d{i}" for i in range(8)]
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda name: store.write(name, v), names))
+    assert all(len(commits) == 1 for commits in store.visible_all(names).values())
+
+
+def test_source_overwritten_in_place_counts_as_changed(spark):
+    path = f"{run_dir(spark, 'overwritten')}/part.csv"
+    spark.range(2).coalesce(1).write.csv(path)
+    before = fingerprint(spark.read.csv(path), [])
+    assert before == fingerprint(spark.read.csv(path), [])
+    spark.range(5).coalesce(1).write.mode("overwrite").csv(path)
+    assert before != fingerprint(spark.read.csv(path), [])
+
 
 
 def test_run_all_stops_at_the_first_dataset_that_raises(spark):
