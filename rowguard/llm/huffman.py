@@ -177,25 +177,26 @@ def write_corpus(docs: DataFrame, folder: str, path: str, end_id: int) -> None:
     def encode(batches):
         code, bits = shared.value
         kind = encoder(path).kind
+        part, first = TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = [np.frombuffer(x, kind) for x in batch["ids"].to_pylist()]
             checkpoints, streams = zip(*coded(texts, code, bits), strict=True) if texts else ((), ())
-            n = pa.array([len(x) for x in texts], pa.int64())
-            columns = [batch["order_id"], batch["text_key"], n, pa.array(checkpoints, pa.binary()), pa.array(streams, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["order_id", "text_key", "n_tokens", "checkpoints", "bits"])
-
-    def number(batches):
-        part, first = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            n = batch["n_tokens"].to_numpy()
-            start = pa.array(first + np.cumsum(n) - n)
+            n = np.array([len(x) for x in texts], np.int64)
+            yield pa.RecordBatch.from_pydict({
+                "order_id": batch["order_id"],
+                "text_key": batch["text_key"],
+                "n_tokens": n,
+                "checkpoints": pa.array(checkpoints, pa.binary()),
+                "bits": pa.array(streams, pa.binary()),
+                "part": np.full(len(n), part, np.int32),
+                "part_start": first + np.cumsum(n) - n,
+            })
             first += int(n.sum())
-            yield batch.append_column("part", pa.array([part] * len(n), pa.int32())).append_column("part_start", start)
 
-    columns = "order_id long, text_key long, n_tokens long, checkpoints binary, bits binary"
-    in_order = ids.mapInArrow(encode, columns).repartitionByRange("order_id", "text_key")
-    in_order = in_order.sortWithinPartitions("order_id", "text_key")
-    in_order.mapInArrow(number, f"{columns}, part int, part_start long").write.parquet(f"{folder}/documents")
+    columns = "order_id long, text_key long, n_tokens long, checkpoints binary, bits binary, part int, part_start long"
+    # Sorted before they are coded: Spark samples what it deals out by range, and would code it twice.
+    in_order = ids.repartitionByRange("order_id", "text_key").sortWithinPartitions("order_id", "text_key")
+    in_order.mapInArrow(encode, columns).write.parquet(f"{folder}/documents")
 
 
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:

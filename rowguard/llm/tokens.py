@@ -22,8 +22,9 @@ BLANK_RUN = re.compile(r"\s\s")
 CACHED_WORDS = 500_000
 #: Words that every normalizer and word splitter here leaves in one piece, but for lower case.
 PLAIN_WORD = re.compile("[A-Za-zß-öø-ÿÀ-ÖØ-Þ]+")
-#: A mark after such a word, or after a digit, is encoded apart from it.
-MARKED_END = re.compile("[0-9A-Za-zß-öø-ÿÀ-ÖØ-Þ][,.]")
+#: Marks after such a word, or after a digit, are encoded apart from it. Those of special tokens are not among them.
+MARKS = "!#$%&*+,./:;=?@)]}"
+MARKED = re.compile("[0-9A-Za-zß-öø-ÿÀ-ÖØ-Þ]")
 #: Longer pieces are encoded each time, so that the cache's size stays bounded.
 LONGEST_CACHED = 100
 
@@ -43,9 +44,10 @@ def _byte_letters() -> dict[int, str]:
 class _Pieces(dict):
     """The ids of ``prefix`` + piece as bytes."""
 
-    def __init__(self, tokenizer, prefix: str, kind: str):
-        self.tokenizer, self.prefix, self.kind = tokenizer, prefix, kind
-        self.marks = {mark: self.encoded(mark) for mark in ",."}
+    def __init__(self, tokenizer, prefix: str, kind: str, marks: _Pieces | None = None):
+        self.tokenizer, self.model, self.prefix, self.kind = tokenizer, tokenizer.model, prefix, kind
+        self.marks = self if marks is None else marks
+        self.id_bytes = [i.to_bytes(np.dtype(kind).itemsize, "little") for i in range(tokenizer.get_vocab_size())]
         self.letters, self.older = _byte_letters(), {}
         normalizer = tokenizer.normalizer
         self.lower = normalizer is not None and normalizer.normalize_str("Ab") == "ab"
@@ -54,8 +56,9 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece)
         if ids is None:
-            if MARKED_END.fullmatch(piece[-2:]):
-                ids = self[piece[:-1]] + self.marks[piece[-1]]
+            word = piece.rstrip(MARKS)
+            if len(word) < len(piece) and MARKED.match(word[-1:]):
+                ids = self[word] + self.marks[piece[len(word) :]]
             elif PLAIN_WORD.fullmatch(piece):
                 ids = self.merged(piece)
             else:
@@ -66,8 +69,11 @@ class _Pieces(dict):
 
     def merged(self, word: str) -> bytes:
         """As ``encoded``, but straight from the model, which is three times as fast."""
-        word = (word.lower() if self.lower else word).encode().decode("latin-1").translate(self.letters)
-        return np.array([token.id for token in self.tokenizer.model.tokenize(self.lead + word)], self.kind).tobytes()
+        if self.lower:
+            word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.letters)
+        return b"".join([self.id_bytes[token.id] for token in self.model.tokenize(self.lead + word)])
 
     def encoded(self, piece: str) -> bytes:
         return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.kind).tobytes()
@@ -88,7 +94,8 @@ class Encoder:
         self.vocabulary = tokenizer.get_vocab_size()
         #: Little-endian, as narrow as the vocabulary allows: ids are most of what is stored and shuffled.
         self.kind = "<u2" if self.vocabulary <= 2**16 else "<u4"
-        self.spaced, self.plain = (_Pieces(tokenizer, prefix, self.kind) for prefix in (" ", ""))
+        self.plain = _Pieces(tokenizer, "", self.kind)
+        self.spaced = _Pieces(tokenizer, " ", self.kind, self.plain)
 
     def ids(self, text: str) -> bytes:
         """All ids of ``text`` as an array of ``kind``, in bytes."""
