@@ -1,7 +1,7 @@
 """A table that is replaced as a whole: each write is a new version, visible once committed.
 
-Layout: ``<root>/v-<id>/`` per version and ``<root>/_versions/`` with one
-appended row per committed version. A reader sees the latest committed version,
+Layout: ``<root>/v-<id>/`` per version and ``<root>/_versions/commit-<id>/`` with one
+row per committed version, so that concurrent writers never share a folder. A reader sees the latest committed version,
 so a write that dies half way never replaces the table, and a reader never sees
 a half-written one. Old versions are kept.
 """
@@ -32,7 +32,7 @@ class VersionedTable:
 
     def versions(self) -> DataFrame:
         try:
-            return self.spark.read.schema(VERSION_SCHEMA).parquet(self.log_path)
+            return self.spark.read.schema(VERSION_SCHEMA).parquet(f"{self.log_path}/commit-*")
         except AnalysisException as e:
             if path_missing(e):
                 return self.spark.createDataFrame([], VERSION_SCHEMA)
@@ -57,7 +57,7 @@ class VersionedTable:
             self.path(version)
         )
         rows = int(obs.get.get("rows", 0) or 0)
-        self.spark.createDataFrame([(version, time.time_ns() // 1000, rows)], VERSION_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.log_path)
+        self.spark.createDataFrame([(version, time.time_ns() // 1000, rows)], VERSION_SCHEMA).coalesce(1).write.parquet(
+            f"{self.log_path}/commit-{version}"
+        )
         return version, rows

@@ -7,9 +7,9 @@ file stream and keep a checkpoint, so a stopped job resumes where it stopped:
   both into per-batch folders of two sinks; a replayed batch overwrites its own
   folders, so every row lands exactly once.
 * ``start_quarantine`` diverts rows that arrive too late for their trade day.
-* ``start_day_quality`` keeps per-trade-day counts in streaming state and emits a
-  day once no accepted row can still arrive for it.
-* ``start_dedup`` drops exact repeats, keeping only a bounded window of seen rows.
+* ``start_day_quality`` counts each batch per trade day; ``day_quality`` adds the
+  batches up and shows a day once no accepted row can still arrive for it.
+* ``start_dedup`` drops exact repeats, looking only at rows of the same arrival days.
 * ``start_running_summary`` keeps running good and bad counts per dataset.
 """
 
@@ -18,19 +18,17 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rowguard.functions.rules import Rule
 from rowguard.functions.text import score
 from rowguard.operators.validate import validate
-from rowguard.streaming import day_state
-from rowguard.streaming.day_state import LATE_AFTER_DAYS
 
+#: Days after its trade day from which a row counts as late.
+LATE_AFTER_DAYS = 4
 RulesSource = list[Rule] | Callable[[], list[Rule]]
 
 
@@ -85,9 +83,7 @@ def start_validation(
         finally:
             batch.unpersist()
 
-    w = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
-    return w.start()
+    return _start_batches(stream, write_batch, checkpoint, available_now)
 
 
 def day_close(trade_date: Column, days: int = LATE_AFTER_DAYS) -> Column:
@@ -117,62 +113,82 @@ def start_quarantine(
     return w.outputMode("append").start()
 
 
-DAY_OUTPUT = T.StructType(
-    [
-        T.StructField("trade_date", T.DateType()),
-        T.StructField("total_records", T.LongType()),
-        T.StructField("good_records", T.LongType()),
-    ]
-)
-DAY_STATE = T.StructType([T.StructField("total", T.LongType()), T.StructField("good", T.LongType())])
-
-cloudpickle.register_pickle_by_value(day_state)
+def _start_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
+    return w.start()
 
 
 def start_day_quality(
-    stream: DataFrame,
-    rules: list[Rule],
-    sink: str,
-    checkpoint: str,
-    period_end: _dt.date,
-    delay: str = "1 hour",
-    available_now: bool = True,
+    stream: DataFrame, rules: list[Rule], sink: str, checkpoint: str, period_end: _dt.date, available_now: bool = True
 ) -> StreamingQuery:
-    """Per-trade-day quality counts, emitted once a day can no longer change.
-
-    Rows without a date, dated after the period, or arriving on or after midnight
-    UTC four days past their trade day are left out (``start_quarantine`` keeps
-    them). The watermark follows the arrival time of every row, excluded ones
-    included, since they too show how far arrivals have got; a day's state times out, and the
-    day is written, when the watermark passes that day's close. State therefore
-    holds only days still open. The per-day function receives only the trade
-    day and a verdict per row.
+    """Count the good and all accepted rows of every batch per trade day into that batch's folder of ``sink``.
+
+    Rows without a date, dated after the period, or received on or after midnight UTC four days past their
+    trade day are left out (``start_quarantine`` keeps them). The order in which files land does not matter. A batch
+    adds one row per trade day, and one without a day for what it left out; a replayed batch replaces its own rows.
     """
-    v = validate(stream, rules)
-    arrivals = stream.select("trade_date", "received_at", v.verdict.alias("verdict")).withWatermark("received_at", delay)
-    rows = arrivals.where(exclusion_reason(F.col("trade_date"), F.col("received_at"), period_end).isNull())
-    days = rows.groupBy("trade_date").applyInPandasWithState(
-        day_state.count_day, DAY_OUTPUT, DAY_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    out = days.withColumn("quality_score", score(F.col("good_records"), F.col("total_records")))
-    w = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
-    return w.outputMode("append").start()
 
+    def write_counts(batch: DataFrame, batch_id: int) -> None:
+        accepted = exclusion_reason(F.col("trade_date"), F.col("received_at"), period_end).isNull()
+        rows = batch.select(
+            F.when(accepted, F.col("trade_date")).alias("trade_date"), "received_at", validate(batch, rules).verdict.alias("verdict")
+        )
+        counts = rows.groupBy("trade_date").agg(
+            F.count(F.lit(1)).alias("total_records"),
+            F.count_if(F.col("verdict")).alias("good_records"),
+            F.max("received_at").alias("latest"),
+        )
+        counts.write.mode("overwrite").parquet(batch_path(sink, batch_id))
+
+    return _start_batches(stream, write_counts, checkpoint, available_now)
 
-def start_dedup(
-    stream: DataFrame, sink: str, checkpoint: str, delay: str = "1 hour", available_now: bool = True
-) -> StreamingQuery:
-    """Drop rows equal in every column to one seen before; corrections pass.
 
-    Repeats carry the same arrival time, so arrival time is part of the key and
-    the watermark on it bounds the state: a key is forgotten once no repeat of it
-    can arrive any more.
+def day_quality(spark: SparkSession, sink: str) -> DataFrame:
+    """Counts and score of every trade day that arrivals have passed, from what ``start_day_quality`` wrote.
+
+    A day shows once some row was received after the day's close. A file that lands later still, with rows received
+    in time, is added to its day.
     """
-    out = stream.withWatermark("received_at", delay).dropDuplicates(stream.columns)
-    w = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
-    return w.outputMode("append").start()
+    counts = read_sink(spark, sink)
+    latest = counts.agg(F.unix_micros(F.max("latest"))).first()[0]
+    days = counts.where(day_close(F.col("trade_date")) <= F.timestamp_micros(F.lit(latest).cast("bigint")))
+    days = days.groupBy("trade_date").agg(*(F.sum(c).alias(c) for c in ("total_records", "good_records")))
+    return days.withColumn("quality_score", score(F.col("good_records"), F.col("total_records")))
+
+
+def start_dedup(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Drop rows equal in every column to one seen before; corrections pass. ``unique_rows`` reads the result.
+
+    Repeats carry the same arrival time, so a batch is compared only with kept rows of its own arrival days,
+    which are partitions of ``sink``. Rows may land in any order and however late. A replayed batch replaces its own rows.
+    """
+    columns = stream.columns
+
+    def write_new(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.distinct().withColumn("arrival_day", F.expr("unix_seconds(received_at) div 86400"))
+        if batch_id:
+            days = [r[0] for r in rows.select("arrival_day").distinct().collect()]  # a few calendar days
+            same_day = F.col("arrival_day").isin([d for d in days if d is not None])
+            if None in days:
+                same_day = same_day | F.col("arrival_day").isNull()
+            kept = _kept(batch.sparkSession, sink, stream.schema).where(F.col("batch") < batch_id).where(same_day)
+            kept = kept.select(*(F.col(c).alias(f"kept_{c}") for c in columns))
+            equal = [F.col(c).eqNullSafe(F.col(f"kept_{c}")) for c in columns]
+            rows = rows.join(kept, equal, "left_anti")
+        rows.write.mode("overwrite").partitionBy("arrival_day").parquet(f"{sink}/batch={batch_id}")
+
+    return _start_batches(stream, write_new, checkpoint, available_now)
+
+
+def _kept(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    places = [T.StructField("batch", T.LongType()), T.StructField("arrival_day", T.LongType())]
+    return spark.read.schema(T.StructType([*schema.fields, *places])).parquet(sink)
+
+
+def unique_rows(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """All rows kept by ``start_dedup``, with the columns of ``schema``."""
+    return _kept(spark, sink, schema).select(schema.names)
 
 
 SUMMARY_COLUMNS = ["dataset", "total_records", "good_records", "bad_records", "quality_score"]

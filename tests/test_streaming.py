@@ -2,10 +2,12 @@
 
 import datetime as dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from rowguard.functions.rules import Rule
 from rowguard.operators.validate import validate
 from rowguard.session import run_dir
+from rowguard.sinks.versioned import VersionedTable
 from rowguard.streaming import trades
 
 SCHEMA = "trade_id long, quantity int, trade_date date, received_at timestamp"
@@ -62,7 +64,7 @@ def test_day_quality_and_quarantine(spark):
     end = dt.date(2026, 9, 30)
     trades.start_day_quality(stream, RULES, f"{work}/days", f"{work}/cp1", end).awaitTermination()
     trades.start_quarantine(stream, f"{work}/late", f"{work}/cp2", end).awaitTermination()
-    days = sorted(tuple(r)[:3] for r in spark.read.parquet(f"{work}/days").collect())
+    days = sorted(tuple(r)[:3] for r in trades.day_quality(spark, f"{work}/days").collect())
     # 2026-07-01: rows 1, 1, 2 accepted (row 5 arrives on day +4, late); 07-02: row 3; 07-06: row 7.
     assert days == [(dt.date(2026, 7, 1), 3, 2), (dt.date(2026, 7, 2), 1, 0), (dt.date(2026, 7, 6), 1, 1)]
     late = sorted((r["trade_id"], r["reason"]) for r in spark.read.parquet(f"{work}/late").collect())
@@ -71,8 +73,28 @@ def test_day_quality_and_quarantine(spark):
 
 def test_dedup_keeps_each_distinct_row_once(spark):
     work = run_dir(spark, "test-dedup")
-    land(spark, f"{work}/in", ROWS, 3)
+    late = [*ROWS, (None, None, None, None)]
+    land(spark, f"{work}/in", [*late, *late[::-1]], 7)  # every row comes again, the oldest last
     schema = spark.createDataFrame([], SCHEMA).schema
     trades.start_dedup(trades.landing_stream(spark, f"{work}/in", schema), f"{work}/out", f"{work}/cp").awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(f"{work}/out").collect())
-    assert got == sorted(set(tuple(r) for r in spark.createDataFrame(ROWS, SCHEMA).collect()))
+    got = sorted((tuple(r) for r in trades.unique_rows(spark, f"{work}/out", schema).collect()), key=str)
+    assert got == sorted(set(tuple(r) for r in spark.createDataFrame(late, SCHEMA).collect()), key=str)
+
+
+def test_files_that_land_out_of_order_lose_no_rows(spark):
+    work = run_dir(spark, "test-order")
+    land(spark, f"{work}/in", ROWS[::-1], 9)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    stream = trades.landing_stream(spark, f"{work}/in", schema)
+    trades.start_day_quality(stream, RULES, f"{work}/days", f"{work}/cp1", dt.date(2026, 9, 30)).awaitTermination()
+    trades.start_quarantine(stream, f"{work}/late", f"{work}/cp2", dt.date(2026, 9, 30)).awaitTermination()
+    days = sorted(tuple(r)[:3] for r in trades.day_quality(spark, f"{work}/days").collect())
+    assert days == [(dt.date(2026, 7, 1), 3, 2), (dt.date(2026, 7, 2), 1, 0), (dt.date(2026, 7, 6), 1, 1)]
+    assert sum(d[1] for d in days) + spark.read.parquet(f"{work}/late").count() == len(ROWS)
+
+
+def test_concurrent_versions_are_all_committed(spark):
+    versions = VersionedTable(spark, run_dir(spark, "test-versions"))
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda n: versions.write(spark.range(n)), range(1, 7)))
+    assert sorted(r["rows"] for r in versions.versions().collect()) == [1, 2, 3, 4, 5, 6]
