@@ -156,8 +156,7 @@ def token_counts(ids: DataFrame, path: str) -> DataFrame:
         total = np.zeros(words.vocabulary, np.int64)
         for batch in batches:
             for text in batch["ids"].to_pylist():
-                seen, n = np.unique(np.frombuffer(text, words.kind), return_counts=True)
-                total[seen] += n
+                np.add.at(total, np.frombuffer(text, words.kind), 1)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"token": seen, "n": total[seen]})
 
