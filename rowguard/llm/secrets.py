@@ -85,12 +85,12 @@ def assigned_literals(text: str) -> Iterator[tuple[int, int]]:
 
 
 def secret_spans(text: str) -> tuple[list[tuple], list[tuple]]:
-    """(fixed spans, all spans): literals are added where no fixed span covers them."""
+    """(fixed spans, all spans): literals are added unless one fixed span covers them whole."""
     fixed = fixed_spans(text)
     added = {
         (start, len(PATTERNS), end, "literal")
         for start, end in assigned_literals(text)
-        if not any(a < end and start < b for a, _, b, _ in fixed)
+        if not any(a <= start and end <= b for a, _, b, _ in fixed)
     }
     return fixed, sorted([*fixed, *added])
 

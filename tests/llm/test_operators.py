@@ -151,6 +151,13 @@ def test_secrets_behind_constants_are_found():
     assert secrets.secret_spans("") == ([], [])
 
 
+def test_passwords_with_punctuation_are_found_whole():
+    text = 'db_password = "Summer24!kQ#9"\npassword=hunter22'  # invented
+    fixed, spans = secrets.secret_spans(text)
+    assert [text[a:b] for a, _, b, _ in fixed] == ['password = "Summer24', "password=hunter22"]
+    assert [text[a:b] for a, _, b, kind in spans if kind == "literal"] == ["Summer24!kQ#9"]
+
+
 def test_toxic_documents_are_told_apart_on_held_out_rows(spark):
     rng = random.Random(2)
     texts = []
