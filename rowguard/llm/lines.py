@@ -4,9 +4,9 @@ Single lines repeat by chance and in lists, so three consecutive lines are compa
 overlap: each line is in up to three. Where a window occurs again, all its lines go, and covered positions of
 neighbouring windows merge. The first occurrence stays (smallest doc_id, then furthest up).
 
-Lines are compared exactly. Windows of blank lines only are ignored, documents of fewer than three lines stay
-as they are, rows without text count as one blank line, and rows equal in doc_id and text have the same coordinates, so neither is a
-repeat of the other.
+Lines are compared exactly. A document of fewer than three lines is one window by itself, so it goes where an earlier document
+is the same as a whole. Windows of blank lines only are ignored, rows without text count as one blank line, and rows equal in doc_id
+and text have the same coordinates, so neither is a repeat of the other.
 """
 
 from __future__ import annotations
@@ -25,20 +25,19 @@ WINDOW = 3
 
 
 def line_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Every run of ``window`` lines with a hash and its first line's number."""
+    """Every run of ``window`` lines, or all lines of a shorter document, with a hash and its first line's number."""
 
     def find(batches):
         lines = Alphabet(b"\n")
         for batch, rows in byte_rows(batches):
             for order_id, text_key, text in zip(batch["order_id"].to_pylist(), batch["text_key"].to_pylist(), rows, strict=True):
                 breaks = np.flatnonzero(np.frombuffer(text, np.uint8) == 10)
-                if len(breaks) + 1 < window:
-                    continue
                 starts, ends = np.append(0, breaks + 1), np.append(breaks, len(text))
+                size = min(window, len(starts))
                 hashes = lines.hashes(text, starts, ends)
                 filled = np.append(0, np.cumsum(ends > starts))
-                at = np.flatnonzero(filled[window:] > filled[:-window])
-                first, second = window_hashes(hashes, window), window_hashes(mixed(hashes), window)
+                at = np.flatnonzero(filled[size:] > filled[:-size])
+                first, second = window_hashes(hashes, size), window_hashes(mixed(hashes), size)
                 yield window_rows(order_id, text_key, at, first[at], second[at])
 
     return texts.mapInArrow(in_large_batches(find), WINDOWS)
@@ -52,6 +51,8 @@ def without_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             kept, n_lines, n_removed = [], [], []
             for text, starts, lengths in zip(rows, batch["starts"].to_pylist(), batch["lengths"].to_pylist(), strict=True):
                 found = text.split(b"\n")
+                if starts and len(found) < window:
+                    starts, lengths = [0], [len(found)]
                 gone = covered(len(found), starts, lengths)
                 kept.append(b"\n".join(compress(found, ~gone)) if starts else text)
                 n_lines.append(len(found))

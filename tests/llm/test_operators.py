@@ -102,6 +102,13 @@ def test_repeated_line_windows_are_removed(spark):
     assert got == {1: "a\nb\nc\nd", 2: "x\ny", 3: "a\nb\nz", 4: "\n\n\n\n", 5: "\n\n\n\n", 6: ""}
 
 
+def test_repeated_documents_of_one_or_two_lines_are_removed(spark):
+    texts = [(1, "a"), (2, "a\nb"), (3, "a"), (4, "a\nb"), (5, "b"), (6, "a\nb\nc"), (7, "\n"), (8, "\n"), (9, "a\n"), (9, "a\n")]
+    got = sorted((r["doc_id"], r["text"], r["n_lines"], r["n_removed"]) for r in lines.without_repeated_lines(docs(spark, texts)).collect())
+    gone = {3: 1, 4: 2}
+    assert got == [(i, "" if i in gone else t, t.count("\n") + 1, gone.get(i, 0)) for i, t in texts]
+
+
 def test_benchmark_windows_are_found(spark):
     item = " ".join(f"w{i}" for i in range(20))
     items = spark.createDataFrame([(1, item), (2, "short one"), (3, ""), (4, None)], "item_id long, text string")
