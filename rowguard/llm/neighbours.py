@@ -80,8 +80,10 @@ def top_scores(rows: DataFrame, is_query, k: int, vector: str = "embedding") ->
             scores = q @ pivots.T
             # One pivot may be the query itself, so the (k + 1)-th best score is sure to be reached by k others.
             least = np.sort(scores, axis=1)[:, -k - 1] if len(pivots) > k else np.full(len(q), -np.inf)
-            most = scores[:, own] + np.linalg.norm(q, axis=1)[:, None] * reach
-            row, at = np.nonzero(most * (1 + 1e-9) + 1e-3 >= least[:, None])
+            length = np.linalg.norm(q, axis=1)[:, None]
+            most = scores[:, own] + length * reach
+            slack = 1e-9 * length * (np.linalg.norm(pivots[own], axis=1) + reach) + 1e-3  # for rounding, whatever the signs
+            row, at = np.nonzero(most + slack >= least[:, None])
             sent = np.repeat(np.arange(len(row)), cells["blocks"].to_numpy()[at])
             block = np.arange(len(sent)) - np.searchsorted(sent, sent)
             target = pa.array(own[at[sent]], pa.int32()), pa.array(block, pa.int32())

@@ -150,6 +150,12 @@ def test_best_inner_products(spark):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_best_inner_products_may_all_be_far_below_zero(spark):
+    rows = [(0, [1000.0])] + [(i, [-1000.0 - i]) for i in range(1, 21)]
+    got = neighbours.top_scores(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0, 5)
+    assert sorted(map(tuple, got.collect())) == [(0, i, i, -(256**2) * 1000 * (1000 + i)) for i in range(1, 6)]
+
+
 def test_secrets_behind_constants_are_found():
     text = 'K = "Zx81mQpL77tR"\ndb_credentials = K\npassword=hunter22\ncolour = "blue"'  # invented
     fixed, spans = secrets.secret_spans(text)
