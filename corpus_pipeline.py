@@ -16,19 +16,28 @@ from rowguard.llm.packing import pack
 from rowguard.llm.simhash import without_near_duplicates
 from rowguard.llm.tables import stored, table
 from rowguard.llm.tokens import tokenizer_file
-from rowguard.llm.toxicity import fitted, scored
+from rowguard.llm.toxicity import learned_scores
+
+
+def set_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but the text also in the struct ``row``, where their names cannot meet an operator's own."""
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"))
+
+
+def put_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows that were ``set_apart``."""
+    return rows.select(*((F.col("text") if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity is below one half, learned from the labels table."""
-    model = fitted(docs, table(spark, folder, "labels"))
-    return scored(docs, model).where("score < 0.5").select(docs.columns)
+    return put_back(learned_scores(set_apart(docs), table(spark, folder, "labels")).where("score < 0.5"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the lines that an earlier one has in the same company."""
-    left = without_repeated_lines(docs)
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    left = put_back(without_repeated_lines(set_apart(docs)), docs)
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are not contaminated by benchmark passages."""
-    return contamination(docs, table(spark, folder, "benchmark")).where(~is_contaminated()).select(docs.columns)
+    return put_back(contamination(set_apart(docs), table(spark, folder, "benchmark")).where(~is_contaminated()), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ finds all disjoint segments of maximal score. How high the best segment of a cle
 extreme-value law. The surprise under that law, and the sum over all segments, go through a logistic fit to a score from 0 to 1.
 
 Words are runs of letters, digits and non-ASCII characters with A-Z in lower case. Texts without words and rows without
-text score like the least toxic text. Without labels of both kinds there is nothing to learn, and ValueError is raised.
+text score like the least toxic text. Without labels of both kinds there is nothing to learn, and ValueError is raised,
+unless there are no documents to score either.
 """
 
 from __future__ import annotations
@@ -204,10 +205,15 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
     return passages(whole_rows(docs), model).select("rest.*", "text", (1 / (1 + F.exp(-total))).alias("score"), "passages")
 
 
+def learned_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``scored`` by what the labels of ``docs`` teach. An empty table needs no labels."""
+    unused = Model(np.zeros(0, np.uint64), np.zeros(0), 1.0)
+    return scored(docs, unused if docs.isEmpty() else fitted(docs, labels))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity from 0 to 1, learned from the labels that are not held out."""
-    docs = table(spark, folder, "documents")
-    found = scored(docs.select("doc_id", "text"), fitted(docs, table(spark, folder, "labels")))
+    found = learned_scores(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels"))
     return found.select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages"
     )

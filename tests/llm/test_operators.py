@@ -210,9 +210,13 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     table = spark.read.parquet(f"{folder}/documents.parquet")
+    own = ("score", "passages", "n_lines", "n_removed", "n_words", "n_hit", "items")  # names that operators use as well
+    table = table.select("*", *(F.concat(F.lit(c), "doc_id").alias(c) for c in own))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, table, folder)
         assert kept.columns == table.columns
+        rows = kept.select("doc_id", *own).collect()
+        assert rows and all(r[c] == f"{c}{r['doc_id']}" for r in rows for c in own)
     empty = table.limit(0)
-    for _, stage in corpus_pipeline.STAGES[1:]:
+    for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, folder).count() == 0
