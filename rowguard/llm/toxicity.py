@@ -29,8 +29,6 @@ SAMPLE = 20_000
 PRIOR_WORDS = 10_000
 STANDARD_ERRORS = 3.0
 DRIFT = 0.02
-#: Words that keep a score at most: those furthest from zero in standard errors.
-SCORED_WORDS = 100_000
 #: One labelled document in so many is held out of learning.
 FOLDS = 5
 PASSAGES = "passages array<struct<start: int, length: int, score: double>>"
@@ -92,10 +90,8 @@ def fitted(docs: DataFrame, labels: DataFrame) -> Model:
         counts.where("seen > 0")
         .select("word", odds.alias("score"), errors.alias("errors"), (clean / (total["clean"] + PRIOR_WORDS)).alias("share"))
         .where(F.abs("errors") >= STANDARD_ERRORS)
-        .orderBy(F.desc(F.abs("errors")), "word")
-        .limit(SCORED_WORDS)
         .toPandas()
-    )
+    )  # words of at most SAMPLE documents
     counts.unpersist()
     words = kept["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)

@@ -187,6 +187,15 @@ def test_toxic_documents_are_told_apart_on_held_out_rows(spark):
         toxicity.fitted(table, labels.where("toxic = 0"))
 
 
+def test_every_telling_word_keeps_its_score(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(51_000)) for c in "ab"]
+    known = [i for i in range(200) if zlib.crc32(str(i).encode()) % toxicity.FOLDS][:66]
+    rows = [(i, k % 2, texts[k % 2 if k >= 6 else 1 - k % 2]) for k, i in enumerate(known)]  # one in eleven has the other kind's words
+    labels = spark.createDataFrame([r[:2] for r in rows], "doc_id long, toxic int")
+    model = toxicity.fitted(docs(spark, [(i, t) for i, _, t in rows]), labels)
+    assert len(model.words) == 102_000
+
+
 def test_segments_are_maximal():
     assert toxicity.segments(np.array([2, 4, 300]), np.array([3.0, 2.0, 1.0])) == [(2, 3, pytest.approx(4.98)), (300, 1, pytest.approx(1.0))]
 
