@@ -26,7 +26,7 @@ SMALLEST_TABLE = 16
 
 
 @functools.lru_cache(8)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The first 2**bits powers of BASE and of its inverse."""
     return tuple(
         np.multiply.accumulate(np.array([1, *[base] * (2**bits - 1)], np.uint64))
@@ -45,7 +45,7 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     while first < len(starts):
         last = max(first + 1, int(np.searchsorted(ends, starts[first] + AT_ONCE)))
         low, high = int(starts[first]), int(ends[last - 1])
-        power, inverse = _powers(max(SMALLEST_TABLE, int(high - low).bit_length()))
+        power, inverse = powers(max(SMALLEST_TABLE, int(high - low).bit_length()))
         total = np.zeros(high - low + 1, np.uint64)
         np.cumsum(values[low:high] * power[: high - low], out=total[1:])
         a, b = starts[first:last] - low, ends[first:last] - low
