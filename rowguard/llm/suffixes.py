@@ -33,8 +33,12 @@ ANCHOR = 20
 FILTER_BITS = 30
 #: An anchor with more different segments is split: its runs are compared one by one, wherever they lie.
 CROWDED = 2_000
-#: Runs hashed at once. Where a long text is cut, a segment ends early, which changes no result.
-AT_ONCE = 2**18
+#: Bytes hashed at once, of short texts or of part of a long one. Where that is cut, a segment ends early, which changes no result.
+AT_ONCE = 2**16
+#: Runs of a segment at most; only text that repeats within itself has longer ones, which are cut.
+LONGEST = 256
+#: A segment's place is its first run times PLACE plus its number of runs, which saves a column.
+PLACE = 2**20
 VALUES = Alphabet(b"").values
 
 
@@ -55,19 +59,48 @@ class Prefixes:
         return (self.total[starts + sizes] - self.total[starts]) * self.inverse[starts]
 
 
-def segments(text: bytes, window: int, known: np.ndarray | None = None):
-    """(anchors, starts, n, hashes) of the segments whose anchors may be in the bit table ``known``; by default all, without
-    hashes. ``n`` counts runs."""
-    for first in range(0, len(text) - window + 1, AT_ONCE):
-        prefixes = Prefixes(np.frombuffer(text, np.uint8, min(AT_ONCE + window - 1, len(text) - first), first))
+def parts_of(texts: list[bytes], window: int):
+    """Lists of (text number, first byte, bytes), about AT_ONCE bytes each. Every run lies in one part."""
+    held, size = [], 0
+    for i, text in enumerate(texts):
+        for first in range(0, len(text) - window + 1, AT_ONCE):
+            part = text if len(text) <= AT_ONCE else text[first : first + AT_ONCE + window - 1]
+            held.append((i, first, part))
+            size += len(part)
+            if size >= AT_ONCE:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
+def segments(texts: list[bytes], window: int, known: np.ndarray | None = None):
+    """(anchors, text numbers, starts, n, hashes) of the segments whose anchors may be in the bit table ``known``; by default all,
+    without hashes. ``n`` counts runs."""
+    for parts in parts_of(texts, window):
+        text, first = (np.array([p[k] for p in parts]) for k in (0, 1))
+        length = np.array([len(p[2]) for p in parts])
+        begin = np.cumsum(length) - length
+        prefixes = Prefixes(np.frombuffer(b"".join([p[2] for p in parts]), np.uint8))
         least = sliding(np.minimum, prefixes.each(ANCHOR), window - ANCHOR + 1)
-        starts = np.flatnonzero(np.diff(least, prepend=~least[:1]))
-        anchors, n = least[starts], np.diff(np.append(starts, len(least)))
-        if known is None:
-            yield anchors, starts + first, n, None
-        elif (kept := maybe_in(known, anchors)).any():
-            anchors, starts, n = anchors[kept], starts[kept], n[kept]
-            yield anchors, starts + first, n, mixed(prefixes.at(starts, n + window - 1) + n.astype(np.uint64))
+        new = np.append(True, least[1:] != least[:-1])
+        new[begin] = True
+        crossing = begin + length - window + 1  # from here on, runs would reach into the next part
+        new[crossing[:-1]] = True
+        starts = np.flatnonzero(new)
+        part = np.searchsorted(begin, starts, side="right") - 1
+        anchors, n = mixed(least[starts]), np.diff(np.append(starts, len(least)))  # mixed once more, as minima are small
+        kept = starts < crossing[part]
+        if known is not None:
+            kept &= maybe_in(known, anchors)
+        anchors, n, starts, part = anchors[kept], n[kept], starts[kept], part[kept]
+        if n.max(initial=0) > LONGEST:
+            pieces = -(-n // LONGEST)
+            which = np.repeat(np.arange(len(n)), pieces)
+            step = LONGEST * (np.arange(len(which)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+            anchors, n, starts, part = anchors[which], np.minimum(n[which] - step, LONGEST), starts[which] + step, part[which]
+        hashes = None if known is None else mixed(prefixes.at(starts, n + window - 1) + n.astype(np.uint64))
+        yield anchors, text[part], starts - begin[part] + first[part], n, hashes
 
 
 def repeated_anchors(texts: DataFrame, window: int) -> Broadcast:
@@ -81,7 +114,7 @@ def repeated_anchors(texts: DataFrame, window: int) -> Broadcast:
 
     def ranges(batches):
         for _, rows in byte_rows(batches):
-            found = [part[0] for text in rows for part in segments(text, window)]
+            found = [part[0] for part in segments(rows, window)]
             if not found:
                 continue
             anchors = np.sort(np.concatenate(found)) >> np.uint64(32 - cut)
@@ -107,25 +140,24 @@ def repeated_anchors(texts: DataFrame, window: int) -> Broadcast:
 
 
 def occurrences(texts: DataFrame, window: int, known: Broadcast, with_text: bool) -> DataFrame:
-    """The segments whose anchors may be in ``known``, with hash, place and number of runs, or once a batch with their bytes."""
-    names = ["anchor", "segment", "order_id"] + (["bytes"] if with_text else ["text_key", "start", "n"])
+    """The segments whose anchors may be in ``known``, with hash and place, or once a batch with their bytes."""
+    names = ["anchor", "segment", "order_id"] + (["bytes"] if with_text else ["text_key", "place"])
 
     def find(batches):
         for batch, rows in byte_rows(batches):
-            seen = set()
-            for order_id, text_key, text in zip(batch["order_id"].to_pylist(), batch["text_key"].to_pylist(), rows, strict=True):
-                for anchors, starts, n, hashes in segments(text, window, known.value):
-                    columns = [anchors.view(np.int64), hashes.view(np.int64), np.full(len(n), order_id)]
-                    if with_text:
-                        keys = zip(*(c.tolist() for c in columns), strict=True)
-                        new = np.array([i for i, key in enumerate(keys) if not (key in seen or seen.add(key))], int)
-                        parts = [text[a : a + k + window - 1] for a, k in zip(starts[new].tolist(), n[new].tolist(), strict=True)]
-                        columns = [*(c[new] for c in columns), pa.array(parts, pa.binary())]
-                    else:
-                        columns += [np.full(len(n), text_key), starts.astype(np.int32), n.astype(np.int32)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
-
-    rest = "bytes binary" if with_text else "text_key long, start int, n int"
+            seen, order_id, text_key = set(), batch["order_id"].to_numpy(), batch["text_key"].to_numpy()
+            for anchors, text, starts, n, hashes in segments(rows, window, known.value):
+                columns = [anchors.view(np.int64), hashes.view(np.int64), order_id[text]]
+                if with_text:
+                    keys = zip(*(c.tolist() for c in columns), strict=True)
+                    new = np.array([i for i, key in enumerate(keys) if not (key in seen or seen.add(key))], int)
+                    places = zip(text[new].tolist(), starts[new].tolist(), n[new].tolist(), strict=True)
+                    columns = [*(c[new] for c in columns), pa.array([rows[i][a : a + k + window - 1] for i, a, k in places], pa.binary())]
+                else:
+                    columns += [text_key[text], starts * PLACE + n]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    rest = "bytes binary" if with_text else "text_key long, place long"
     return texts.mapInArrow(in_large_batches(find), f"anchor long, segment long, order_id long, {rest}")
 
 
@@ -134,12 +166,16 @@ class Suffixes:
 
     def __init__(self, texts: list[bytes], window: int):
         self.data, self.window = np.frombuffer(b"".join(texts), np.uint8), window
-        lengths = np.array([len(t) for t in texts])
+        self.lengths = lengths = np.array([len(t) for t in texts])
         n = lengths - window + 1
         self.text = np.repeat(np.arange(len(texts)), n)
         self.offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         self.at = np.repeat(np.cumsum(lengths) - lengths, n) + self.offset
         self.prefixes = Prefixes(self.data)
+        # The first bytes as one number decide most comparisons.
+        self.head = np.zeros(max(0, len(self.data) - min(8, window) + 1), np.uint64)
+        for i in range(min(8, window)):
+            self.head = (self.head << np.uint64(8)) | self.data[i : i + len(self.head)]
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many bytes each pair of suffixes shares, by binary search over the hashes of their prefixes."""
@@ -153,15 +189,20 @@ class Suffixes:
 
     def before(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
         """Whether each suffix ``a`` sorts before ``b``, or, where ``or_equal``, equals it."""
+        x, y = self.head[a], self.head[b]
+        smaller, tied = x < y, np.flatnonzero(x == y)
+        a, b = a[tied], b[tied]
         length = self.common(a, b)
         same = length == self.window
         last = np.where(same, 0, length)
-        return np.where(same, or_equal, self.data[a + last] < self.data[b + last])
+        smaller[tied] = np.where(same, or_equal[tied], self.data[a + last] < self.data[b + last])
+        return smaller
 
     def ordered(self, group: np.ndarray) -> np.ndarray:
-        """The numbers of all suffixes, sorted within each group; groups lie together. Runs of 1, 2, 4, ... suffixes are merged,
-        all at once: each suffix finds its rank in the other run by binary search."""
-        order, first = np.arange(len(self.at)), np.flatnonzero(np.diff(group, prepend=-1))
+        """The numbers of all suffixes, by group and then in order. Runs of 1, 2, 4, ... suffixes of a group are merged, all at once:
+        each suffix finds its rank in the other run by binary search."""
+        order = np.argsort(group, kind="stable")
+        first = np.flatnonzero(np.diff(group[order], prepend=-1))
         size = np.diff(np.append(first, len(group)))
         begin, size = np.repeat(first, size), np.repeat(size, size)
         place, width = np.arange(len(order)) - begin, 1
@@ -211,7 +252,11 @@ def earlier_runs(batches, window: int):
     def solve(rows: pa.Table) -> pa.RecordBatch:
         suffixes = Suffixes(rows["bytes"].to_pylist(), window)
         anchor, order_id = rows["anchor"].to_numpy(), rows["order_id"].to_numpy()
-        number = suffixes.equals(np.cumsum(np.diff(anchor, prepend=anchor[:1]) != 0)[suffixes.text])
+        # Equal runs have their anchor at the same distance, so only those need comparing.
+        hashes = mixed(suffixes.prefixes.each(ANCHOR)).view(np.int64)
+        found = np.flatnonzero(hashes == np.repeat(anchor, suffixes.lengths)[: len(hashes)])
+        distance = found[np.searchsorted(found, suffixes.at)] - suffixes.at
+        number = suffixes.equals(np.cumsum(np.diff(anchor, prepend=anchor[:1]) != 0)[suffixes.text] * window + distance)
         own = order_id[suffixes.text]
         least = np.full(number.max(initial=-1) + 1, np.iinfo(np.int64).max)
         np.minimum.at(least, number, own)
@@ -246,7 +291,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """(order_id, text_key, start, length) of byte spans made up of runs that documents with smaller ids hold."""
     texts, key = keyed_texts(docs), ["anchor", "segment"]
     found = stored(occurrences(texts, window, repeated_anchors(texts, window), False), "segments")
-    first = stored(found.groupBy(*key).agg(F.min("order_id").alias("source")), "first-segments")
+    first = stored(found.groupBy(*key).agg(F.min("order_id").alias("source"), F.max("order_id").alias("last")), "first-segments")
     # Only where the first documents of an anchor's segments differ can one hold runs of another.
     branching = first.groupBy("anchor").agg(F.count("*").alias("segments"), F.min("source").alias("least"), F.max("source").alias("most"))
     branching = stored(branching.where("least < most").select("anchor", "segments"), "branching-anchors")
@@ -256,10 +301,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     rest = parts.where(f"segments <= {CROWDED}").select(*key, "order_id", "bytes").repartition("anchor").sortWithinPartitions("anchor")
     runs = rest.mapInArrow(lambda batches: earlier_runs(batches, window), "anchor long, segment long, offset int, n_gone int")
     runs = runs.union(crowded_runs(parts.where(f"segments > {CROWDED}"), window))
-    met = found.join(first, key)
-    whole = met.where("order_id > source").select(*ROW, "start", "n")
-    partly = met.where("order_id = source").join(runs, key).select(*ROW, (F.col("start") + F.col("offset")).alias("start"), F.col("n_gone").alias("n"))
-    return whole.union(partly).select(*ROW, "start", (F.col("n") + window - 1).alias("length"))
+    runs = runs.groupBy(*key).agg(F.collect_list(F.struct("offset", F.col("n_gone").alias("n"))).alias("runs"))
+    gone = stored(first.join(runs, key, "left").where("source < last OR runs IS NOT NULL").drop("last"), "repeated-segments")
+    whole = F.array(F.struct(F.lit(0).alias("offset"), (F.col("place") % PLACE).cast("int").alias("n")))
+    met = found.join(gone, key).select(*ROW, "place", F.explode(F.when(F.col("order_id") > F.col("source"), whole).otherwise(F.col("runs"))).alias("run"))
+    start = (F.shiftright("place", PLACE.bit_length() - 1) + F.col("run.offset")).cast("int")
+    return met.select(*ROW, start.alias("start"), (F.col("run.n") + window - 1).alias("length"))
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
