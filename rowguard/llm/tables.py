@@ -14,6 +14,8 @@ from rowguard.session import run_dir
 #: Stands for a missing document id wherever ids are ordered: before every real one.
 NO_ID = -(2**63)
 AT_ONCE = 20_000
+#: Text handled at once in a task.
+PART_BYTES = 2**22
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,9 +67,16 @@ def real_id(order_id: str = "order_id"):
 
 
 def byte_rows(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Each Arrow batch with its texts as UTF-8 bytes."""
+    """The rows of all batches with their texts as UTF-8 bytes, about PART_BYTES at a time.
+
+    A batch may hold tens of megabytes; only a part of it stands in memory twice. What Arrow has freed goes back after each batch.
+    """
     for batch in batches:
-        yield batch, batch.column(column).cast(pa.binary()).to_pylist()
+        step = max(1, batch.num_rows * PART_BYTES // max(1, batch.column(column).nbytes))
+        for first in range(0, batch.num_rows, step) or [0]:
+            part = batch.slice(first, step)
+            yield part, part.column(column).cast(pa.binary()).to_pylist()
+        pa.default_memory_pool().release_unused()
 
 
 def in_large_batches(find: Callable) -> Callable:
