@@ -15,7 +15,6 @@ session's ANSI setting is.
 from __future__ import annotations
 
 import datetime as _dt
-import json
 import re
 from dataclasses import dataclass
 
@@ -228,49 +227,9 @@ def _compare(op: str, left: Column, right: Column) -> Column:
     return left != right
 
 
-def group_signature(rule: Rule, dtype: T.DataType):
-    """Rules with equal signatures can be checked by one array expression; None if this one cannot."""
-    const = constant_of(rule)
-    if const is None or isinstance(const, bool):
-        return None
-    if isinstance(const, int) and not (_INT64[0] <= const <= _INT64[1]):
-        return None
-    if isinstance(const, str) and isinstance(dtype, T.TimestampType):
-        return None
-    kind = type(const).__name__
-    if isinstance(const, int):
-        kind = "int32" if _INT32[0] <= const <= _INT32[1] else "int64"
-    return (rule.column_name, rule.operator, kind)
-
-
-def compile_checks_array(rules: list[Rule], dtype: T.DataType) -> Column:
-    """Checks of rules sharing column, operator and constant kind as one ``array<boolean>``.
-
-    The constants travel as one literal array and a single lambda compares the cell
-    with each, so the plan stays the same size however many rules there are.
-    Element ``i`` is exactly what ``compile_check(rules[i], dtype)`` gives.
-    """
-    consts = [constant_of(r) for r in rules]
-    for r in rules:
-        check_operator(r)
-    first = consts[0]
-    if isinstance(first, int):
-        fits32 = all(_INT32[0] <= k <= _INT32[1] for k in consts)
-        elem = "int" if fits32 else "bigint"
-        sample = 0 if fits32 else _INT32[1] + 1
-    elif isinstance(first, float):
-        elem, sample = "double", 0.0
-    else:
-        elem, sample = "string", ""
-    values = F.from_json(F.lit(json.dumps(consts)), f"array<{elem}>")
-    c = col(rules[0].column_name)
-    op = rules[0].operator
-
-    def one(k: Column) -> Column:
-        left, right = _operands(c, dtype, sample, rules[0], literal=k)
-        return _compare(op, left, right)
-
-    return F.transform(values, one)
+def compile_for_constants(rule: Rule, dtype: T.DataType):
+    """The check of ``rule`` as a function of its constant, which may then come from an array of constants of the same kind."""
+    return lambda constant: _compare(rule.operator, *_operands(col(rule.column_name), dtype, constant_of(rule), rule, literal=constant))
 
 
 def compile_check(rule: Rule, dtype: T.DataType) -> Column:

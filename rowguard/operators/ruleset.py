@@ -67,8 +67,8 @@ def request_deletes(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("action") == "delete")
 
 
-def apply_requests(rules: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rules table after applying add and delete requests in request order.
+def edited(rules: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every rule there was, with ``is_deleted``, after applying add and delete requests in request order.
 
     An add gets ``1 +`` the highest id seen so far (in the table or given earlier);
     since deletes never lower that mark, the k-th add gets ``max(id) + k``. A delete
@@ -81,18 +81,23 @@ def apply_requests(rules: DataFrame, requests: DataFrame) -> DataFrame:
     added = adds.select(
         (F.lit(top) + F.col("_pos")).cast("int").alias("id"),
         *_rule_fields(adds),
+        F.lit(False).alias("is_deleted"),
         F.struct(*[F.col(c) for c in REQUEST_ORDER]).alias("_added_at"),
     )
-    base = rules.select(*RULE_COLUMNS, F.lit(None).cast(added.schema["_added_at"].dataType).alias("_added_at"))
+    every = rules.withColumn("_added_at", F.lit(None).cast(added.schema["_added_at"].dataType)).unionByName(added)
     latest_delete = (
         request_deletes(requests)
         .groupBy(F.col("rule_id").cast("int").alias("id"))
         .agg(F.max(F.struct(*[F.col(c) for c in REQUEST_ORDER])).alias("_deleted_at"))
     )
-    every = base.unionByName(added)
-    j = every.join(latest_delete, "id", "left")
-    keep = F.col("_deleted_at").isNull() | (F.col("_added_at").isNotNull() & (F.col("_deleted_at") < F.col("_added_at")))
-    return j.where(keep).select(*RULE_COLUMNS)
+    hit = F.col("_deleted_at").isNotNull() & (F.col("_added_at").isNull() | (F.col("_deleted_at") >= F.col("_added_at")))
+    return every.join(latest_delete, "id", "left").select(*RULE_COLUMNS, (F.col("is_deleted") | hit).alias("is_deleted"))
+
+
+def apply_requests(rules: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rules table after applying add and delete requests in request order (see ``edited``)."""
+    before = rules.select(*RULE_COLUMNS, F.lit(False).alias("is_deleted"))
+    return edited(before, requests).where("NOT is_deleted").select(*RULE_COLUMNS)
 
 
 def lint(rules: DataFrame, requests: DataFrame) -> DataFrame:
@@ -126,8 +131,13 @@ def column_catalog(spark: SparkSession, schemas: list[tuple[str, T.StructType]])
 
 
 def fill_types(drafts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Fill a draft rule's ``column_type`` from the catalog; null for an unknown column."""
-    return drafts.drop("column_type").join(F.broadcast(catalog), ["dataset", "column_name"], "left")
+    """Draft rules with ``column_type`` taken from the column they name; empty where the catalog has no such column.
+
+    Dataset and column match exactly. The catalog is bounded by the number of columns.
+    """
+    found = F.broadcast(catalog.select("dataset", "column_name", F.col("column_type").alias("_found")))
+    filled = drafts.drop("column_type").join(found, ["dataset", "column_name"], "left")
+    return filled.withColumn("column_type", F.coalesce("_found", F.lit(""))).drop("_found")
 
 
 def skipped_rules(rules: DataFrame, registry: DataFrame, catalog: DataFrame) -> DataFrame:

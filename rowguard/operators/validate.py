@@ -5,15 +5,12 @@ applicable ones and returns a :class:`Validation` whose sides are lazy frames ov
 the same source. Nothing here shuffles: the good side is a filter that Spark can
 push into the scan, and the bad side is a filter plus one array column.
 
-Rules are compiled in id order. A run of consecutive rules on the same column
-with the same operator and kind of constant (such as a thousand thresholds) is
-compiled into one array expression, so the plan does not grow with the number
-of rules; shorter runs are compiled rule by rule.
+Rules are compiled by column (see ``rowguard.functions.bounds``), so a thousand thresholds
+still reach the scan as one filter and the plan does not grow with their number.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -22,51 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowguard.functions.rules import (
-    Rule,
-    all_of,
-    check_operator,
-    compile_check,
-    compile_checks_array,
-    constant_of,
-    group_signature,
-)
+from rowguard.functions.bounds import all_hold, reason_slots
+from rowguard.functions.rules import Rule, check_operator, compile_check, constant_of
 
 log = logging.getLogger(__name__)
 
 REASONS = "failure_reasons"
 VERDICT = "verdict"
 
-# Consecutive rules of one shape are compiled as one array expression from this many on.
-ARRAY_RUN = 8
-
-
-@dataclass
-class Segment:
-    """Consecutive applied rules compiled together: one ``check`` each, or one ``array`` for all."""
-
-    rules: list[Rule]
-    checks: list[Column] | None = None
-    array: Column | None = None
-
-    def condition(self) -> Column:
-        if self.array is not None:
-            return F.forall(self.array, lambda x: x)
-        return all_of(self.checks)
-
-    def slots(self) -> Column:
-        if self.array is not None:
-            messages = F.from_json(F.lit(json.dumps([r.message for r in self.rules])), "array<string>")
-            return F.zip_with(
-                self.array, messages, lambda ok, m: F.when(F.coalesce(ok, F.lit(False)), F.lit(None).cast("string")).otherwise(m)
-            )
-        return F.array(
-            *[
-                F.when(F.coalesce(chk, F.lit(False)), F.lit(None).cast("string")).otherwise(F.lit(r.message))
-                for r, chk in zip(self.rules, self.checks)
-            ]
-        )
-
 
 @dataclass
 class Validation:
@@ -83,22 +43,11 @@ class Validation:
     applied: list[Rule]
     skipped: list[Rule]
     types: list[T.DataType] = field(repr=False)
-    segments: list[Segment] = field(repr=False)
+    condition: Column = field(repr=False)
 
     @cached_property
     def checks(self) -> list[Column]:
-        out = []
-        for seg in self.segments:
-            out += seg.checks if seg.checks is not None else [compile_check(r, t) for r, t in self._typed(seg.rules)]
-        return out
-
-    def _typed(self, rules: list[Rule]):
-        types = {r.id: t for r, t in zip(self.applied, self.types)}
-        return [(r, types[r.id]) for r in rules]
-
-    @property
-    def condition(self) -> Column:
-        return all_of([s.condition() for s in self.segments])
+        return [compile_check(r, t) for r, t in zip(self.applied, self.types, strict=True)]
 
     @property
     def verdict(self) -> Column:
@@ -106,22 +55,19 @@ class Validation:
 
     def reason_slots(self) -> Column:
         """One slot per applied rule: null when the check is true, else the rule's message."""
-        if not self.segments:
-            return F.array().cast(T.ArrayType(T.StringType()))
-        parts = [s.slots() for s in self.segments]
-        return parts[0] if len(parts) == 1 else F.concat(*parts)
+        return reason_slots(list(zip(self.applied, self.types, strict=True)))
 
     @property
     def good(self) -> DataFrame:
         """Rows whose every check is true, with the input schema unchanged."""
-        if not self.segments:
+        if not self.applied:
             return self.source
         return self.source.where(self.condition)
 
     @property
     def bad(self) -> DataFrame:
         """Every other row, with ``failure_reasons`` appended (or replaced)."""
-        if not self.segments:
+        if not self.applied:
             return self.source.where(F.lit(False)).withColumn(REASONS, self.reason_slots())
         return self.source.where(~self.verdict).withColumn(REASONS, self.reason_slots())
 
@@ -156,34 +102,6 @@ def resolve(schema: T.StructType, rules: list[Rule]) -> tuple[list[tuple[Rule, T
     return applied, skipped
 
 
-def _segments(applied: list[tuple[Rule, T.DataType]]) -> list[Segment]:
-    runs: list[list[tuple[Rule, T.DataType]]] = []
-    last = object()
-    for r, t in applied:
-        sig = group_signature(r, t)
-        if runs and sig is not None and sig == last:
-            runs[-1].append((r, t))
-        else:
-            runs.append([(r, t)])
-        last = sig
-    segments: list[Segment] = []
-    singles: list[tuple[Rule, T.DataType]] = []
-
-    def flush():
-        if singles:
-            segments.append(Segment([r for r, _ in singles], checks=[compile_check(r, t) for r, t in singles]))
-            singles.clear()
-
-    for run in runs:
-        if len(run) >= ARRAY_RUN:
-            flush()
-            segments.append(Segment([r for r, _ in run], array=compile_checks_array([r for r, _ in run], run[0][1])))
-        else:
-            singles.extend(run)
-    flush()
-    return segments
-
-
 def validate(df: DataFrame, rules: list[Rule]) -> Validation:
     """Compile ``rules`` for ``df``.
 
@@ -204,5 +122,5 @@ def validate(df: DataFrame, rules: list[Rule]) -> Validation:
         applied=[r for r, _ in applied],
         skipped=skipped,
         types=[t for _, t in applied],
-        segments=_segments(applied),
+        condition=all_hold(applied),
     )

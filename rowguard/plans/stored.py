@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 from rowguard.operators import ruleset
 from rowguard.operators.upsert import merge_latest
-from rowguard.operators.validate import validate
-from rowguard.plans.jobs import report_frame, run_all, run_dataset
+from rowguard.operators.validate import resolve, validate
+from rowguard.plans.jobs import report_frame, run_all, run_dataset, stored_quality
 from rowguard.plans import trade_sql
 from rowguard.plans.tables import TRADE_DATASETS, loader, trade
 from rowguard.session import run_dir
+from rowguard.sinks.rules_table import RulesTable
 from rowguard.sinks.store import ResultStore
 from rowguard.sinks.versioned import VersionedTable
-from rowguard.sources.tables import registry, rules_for, rules_frame, table
+from rowguard.sources.csv import read_inferred
+from rowguard.sources.tables import registry, rules_by_dataset, rules_for, rules_frame, table
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +73,47 @@ def validate_all_datasets(spark: SparkSession, root: str, store_root: str | None
     return run_all(spark, registry(spark, root), loader(spark, root), rules_frame(spark, root), store)
 
 
+def validate_all_from_csv(spark: SparkSession, root: str, landing: str, store_root: str | None = None) -> DataFrame:
+    """As ``validate_all_datasets``, with each dataset read from its folder of landed CSV files, ``<landing>/<source_table>``.
+
+    ``root`` holds the registry and the rules. Column types come from all rows of a folder.
+    """
+    store = _store(spark, store_root)
+    return run_all(spark, registry(spark, root), lambda name: read_inferred(spark, f"{landing}/{name}"), rules_frame(spark, root), store)
+
+
+RERUN_SCHEMA = (
+    "run_number int, edit_day date, dataset string, applied_rules int, total_records bigint, good_records bigint, "
+    "bad_records bigint, quality_score double"
+)
+
+
+def rerun_after_rule_edits(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """All datasets validated under the rules as they are, then again after each UTC day of rule edits.
+
+    The rules live in a stored table. Each day's requests are committed to it, and the next run loads what is in force, so
+    every edit takes effect at the next run. Each run replaces the results of the one before.
+    """
+    work = work or run_dir(spark, "rule-edits")
+    rules, store, datasets = RulesTable(spark, f"{work}/rules"), ResultStore(spark, f"{work}/results"), registry(spark, root)
+    rules.start(rules_frame(spark, root))
+    requests = table(spark, root, "rule_requests")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("requested_at") / 86_400_000_000).cast("int"))
+    days = [r["day"] for r in requests.select(day.alias("day")).distinct().orderBy("day").collect()]
+    load, rows = loader(spark, root), []
+    for number, edit_day in enumerate([None, *days]):
+        if edit_day is not None:
+            rules.commit(requests.where(day == F.lit(edit_day)))
+        in_force = rules.rules()
+        run_all(spark, datasets, load, in_force, store)
+        by_name = rules_by_dataset(in_force, [d.name for d in datasets])
+        applied = {d.name: len(resolve(load(d.source_table).schema, by_name[d.name])[0]) if d.source_table else 0 for d in datasets}
+        for r in stored_quality(spark, datasets, store).collect():  # one row for each dataset
+            counts = (r["total_records"], r["good_records"], r["bad_records"], r["quality_score"])
+            rows.append((number, edit_day, r["dataset"], applied[r["dataset"]], *counts))
+    return spark.createDataFrame(rows, RERUN_SCHEMA)
+
+
 def resume_all_datasets(spark: SparkSession, root: str, store_root: str) -> DataFrame:
     """Finish an interrupted run of all datasets in the store at ``store_root``.
 

@@ -7,6 +7,8 @@ stage. Aggregations are partial-then-final, so no data row crosses a shuffle.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +60,12 @@ def validate_null_is_bad(spark: SparkSession, root: str) -> DataFrame:
     return wide.select(stack)
 
 
+TIMED_SCHEMA = (
+    "total_records bigint, good_records bigint, bad_records bigint, failed_slots bigint, seconds_per_million double, "
+    "limit_seconds double, within_limit boolean"
+)
+
+
 def rule_set_stats(df: DataFrame, rules) -> DataFrame:
     """One row for a validation under many rules: counts, reason slots and the most rules one bad row fails.
 
@@ -78,6 +86,23 @@ def rule_set_stats(df: DataFrame, rules) -> DataFrame:
     )
 
 
+def timed_validation(df: DataFrame, rules, limit_seconds: float) -> DataFrame:
+    """One row for a validation with all reasons of every bad row: counts, failed slots, and its time against a limit.
+
+    ``limit_seconds`` is the time allowed for each million rows. An empty table takes no time to speak of and has null there.
+    """
+    began = time.monotonic()
+    v = validate(df, rules)
+    failed = F.size(F.filter("_r", lambda x: x.isNotNull()))
+    per_row = v.source.select(v.verdict.alias("_ok"), v.reason_slots().alias("_r")).select("_ok", failed.alias("_failed"))
+    counts = per_row.agg(
+        F.count(F.lit(1)).alias("total"), F.count_if("_ok").alias("good"), F.coalesce(F.sum(F.when(~F.col("_ok"), F.col("_failed"))), F.lit(0)).alias("failed")
+    ).first()
+    seconds = (time.monotonic() - began) / counts["total"] * 1e6 if counts["total"] else None
+    row = (counts["total"], counts["good"], counts["total"] - counts["good"], counts["failed"], seconds, float(limit_seconds), seconds is None or seconds <= limit_seconds)
+    return df.sparkSession.createDataFrame([row], TIMED_SCHEMA)
+
+
 def validate_failure_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Bad equity rows tallied by how many rules each fails, with the slot count."""
     bad = dataset_validation(spark, root, "equity").bad

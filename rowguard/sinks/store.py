@@ -22,9 +22,10 @@ from __future__ import annotations
 
 import hashlib
 import json
-from concurrent.futures import ThreadPoolExecutor
+import re
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -49,6 +50,11 @@ def path_missing(err: AnalysisException) -> bool:
     return cond() == "PATH_NOT_FOUND"
 
 
+def literal_path(path: str) -> str:
+    """``path`` for a reader that takes patterns, with the characters escaped that would make it one."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 @dataclass(frozen=True)
 class WriteReport:
     dataset: str
@@ -70,15 +76,13 @@ def fingerprint(df: DataFrame, rules, extra: str = "") -> str:
     files = df.inputFiles()
     if not files:
         return f"unfiled-{uuid.uuid4().hex}"
-    h = hashlib.sha256()
-    # Names alone miss a file that was overwritten in place.
-    listed = df.sparkSession.read.format("binaryFile").load([unquote(f) for f in files])
-    for row in listed.select("path", "length", F.unix_micros("modificationTime")).orderBy("path").toLocalIterator():
-        h.update(json.dumps(list(row)).encode())
-    h.update(df.schema.json().encode())
-    h.update(json.dumps([[r.id, r.column_name, r.column_type, r.operator, r.value] for r in rules]).encode())
-    h.update(extra.encode())
-    return h.hexdigest()
+    # Names alone miss a file that was overwritten in place. The sum does not depend on the order of files.
+    listed = df.sparkSession.read.format("binaryFile").load([literal_path(unquote(f)) for f in files])
+    own = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")
+    total = listed.agg(F.sum(own), F.count("*")).first()
+    rule_fields = [[r.id, r.column_name, r.column_type, r.operator, r.value] for r in rules]
+    parts = [str(total[0]), total[1], df.schema.json(), rule_fields, extra]
+    return hashlib.sha256(json.dumps(parts).encode()).hexdigest()
 
 
 @dataclass(frozen=True)

@@ -49,14 +49,19 @@ class VersionedTable:
         v = self.current()
         return None if v is None else self.spark.read.format(self.fmt).load(self.path(v))
 
-    def write(self, df: DataFrame) -> tuple[str, int]:
-        """Write ``df`` as a new version and commit it; returns the version and its row count."""
+    def write(self, df: DataFrame, after: str | None = None) -> tuple[str, int]:
+        """Write ``df`` as a new version and commit it; returns the version and its row count.
+
+        With ``after``, the version that ``df`` was made from, it raises rather than replace a newer one.
+        """
         version = f"{time.time_ns() // 1000:016d}-{uuid.uuid4().hex[:8]}"
         obs = Observation()
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(self.fmt).save(
             self.path(version)
         )
         rows = int(obs.get.get("rows", 0) or 0)
+        if after is not None and self.current() != after:
+            raise RuntimeError("another version was committed in the meantime")
         self.spark.createDataFrame([(version, time.time_ns() // 1000, rows)], VERSION_SCHEMA).coalesce(1).write.parquet(
             f"{self.log_path}/commit-{version}"
         )
