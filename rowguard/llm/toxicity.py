@@ -1,8 +1,8 @@
 """Toxic passages as maximal-scoring segments, and a calibrated score per document.
 
 Each word has a score: its log-odds between toxic and clean labelled documents, with a Dirichlet prior in
-proportion to its frequency in the whole corpus, which keeps rare words near zero. Only words whose log-odds are many standard
-errors from zero keep it; every other word costs DRIFT, so that a passage must earn its length. One linear scan then
+proportion to its frequency in the whole corpus, which keeps rare words near zero. Beginnings of words are scored as well, and a word counts
+by the most telling of them. Only large and well-founded scores are kept; every other word costs DRIFT, so that a passage must earn its length. One linear scan then
 finds all disjoint segments of maximal score. How high the best segment of a clean text of that length would score by chance follows an
 extreme-value law. The surprise under that law, and the sum over all segments, go through a logistic fit to a score from 0 to 1.
 
@@ -27,8 +27,12 @@ from rowguard.llm.words import NOT_ALPHANUMERIC, Alphabet
 SAMPLE = 20_000
 #: Occurrences the prior is worth, in each class.
 PRIOR_WORDS = 10_000
-STANDARD_ERRORS = 3.0
-DRIFT = 0.02
+#: Words keep their score if chance explains it badly and if it is large enough to tell something in a long text.
+STANDARD_ERRORS = 5.0
+LEAST_SCORE = 2.0
+#: Lengths, in bytes, of the beginnings that words are known by as well: insults are inflected and compounded.
+BEGINNINGS = (4, 5, 6, 7)
+DRIFT = 0.1
 #: One labelled document in so many is held out of learning.
 FOLDS = 5
 PASSAGES = "passages array<struct<start: int, length: int, score: double>>"
@@ -52,13 +56,24 @@ def sampled_labels(labels: DataFrame, size: int = SAMPLE) -> DataFrame:
     return known.orderBy(F.xxhash64("order_id"), "order_id").limit(size)
 
 
+def tokens(alphabet: Alphabet, text: bytes) -> np.ndarray:
+    """A row for each word: its hash, then those of its first BEGINNINGS bytes; 0 where it is not longer."""
+    starts, ends = alphabet.word_bounds(text)
+    out = np.zeros((len(starts), 1 + len(BEGINNINGS)), np.uint64)
+    out[:, 0] = alphabet.hashes(text, starts, ends)
+    for k, size in enumerate(BEGINNINGS, 1):
+        longer = np.flatnonzero(ends - starts >= size)
+        out[longer, k] = ~alphabet.hashes(text, starts[longer], starts[longer] + size)
+    return out
+
+
 def word_counts(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """(word, n, toxic, clean): how many documents have the word, of all, and of the sample's toxic and clean ones."""
 
     def count(batches):
         alphabet = Alphabet(NOT_ALPHANUMERIC, fold_case=True)
         for batch, rows in byte_rows(batches):
-            found = [np.unique(alphabet.word_hashes(text)) for text in rows]
+            found = [np.unique(tokens(alphabet, text)) for text in rows]
             if not found:
                 continue
             kind = np.repeat([-1 if x is None else x for x in batch["toxic"].to_pylist()], [len(x) for x in found])
@@ -85,11 +100,14 @@ def fitted(docs: DataFrame, labels: DataFrame) -> Model:
     prior = F.lit(PRIOR_WORDS / total["n"]) * F.col("n")
     toxic, clean = F.col("toxic") + prior, F.col("clean") + prior
     odds = F.log(toxic / (total["toxic"] + PRIOR_WORDS - toxic)) - F.log(clean / (total["clean"] + PRIOR_WORDS - clean))
-    errors = odds / F.sqrt(1 / toxic + 1 / clean)
+    # The likelihood ratio against even use in both classes, as standard errors; unlike those of the odds, it holds for words one class lacks.
+    even = F.col("seen") / (total["toxic"] + total["clean"])
+    excess = [F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (even * total[c]))).otherwise(0) for c in ("toxic", "clean")]
+    errors = F.sqrt(F.greatest(2 * (excess[0] + excess[1]), F.lit(0.0)))
     kept = (
         counts.where("seen > 0")
         .select("word", odds.alias("score"), errors.alias("errors"), (clean / (total["clean"] + PRIOR_WORDS)).alias("share"))
-        .where(F.abs("errors") >= STANDARD_ERRORS)
+        .where((F.col("errors") >= STANDARD_ERRORS) & (F.abs("score") >= LEAST_SCORE))
         .toPandas()
     )  # words of at most SAMPLE documents
     counts.unpersist()
@@ -153,12 +171,15 @@ def passages(texts: DataFrame, model: Model) -> DataFrame:
         for batch, rows in byte_rows(batches):
             found, surprise, evidence = [], [], []
             for text in rows:
-                hashes = alphabet.word_hashes(text)
+                hashes = tokens(alphabet, text)
                 at, scores = np.zeros(0, int), np.zeros(0)
                 if len(known.words):
                     place = np.searchsorted(known.words, hashes).clip(max=len(known.words) - 1)
-                    at = np.flatnonzero(known.words[place] == hashes)
-                    scores = known.scores[place[at]]
+                    own = np.where((known.words[place] == hashes) & (hashes != 0), known.scores[place], 0)
+                    # A word counts by the most telling of its tokens.
+                    own = own[np.arange(len(own)), np.abs(own).argmax(axis=1)]
+                    at = np.flatnonzero(own)
+                    scores = own[at]
                 own = segments(at, scores)
                 best = max((s for *_, s in own), default=0.0)
                 found.append([{"start": a, "length": n, "score": s} for a, n, s in own])
