@@ -25,6 +25,7 @@ from rowguard.llm import (
     warc,
 )
 from rowguard.llm.tokens import tokenizer_file
+from rowguard.llm.words import NOT_ALPHANUMERIC, Alphabet
 from rowguard.session import run_dir
 
 DOCS = "doc_id long, text string, order_id string"  # the last column clashes with a name used inside
@@ -193,11 +194,27 @@ def test_every_telling_word_keeps_its_score(spark):
     rows = [(i, k % 2, texts[k % 2 if k >= 6 else 1 - k % 2]) for k, i in enumerate(known)]  # one in eleven has the other kind's words
     labels = spark.createDataFrame([r[:2] for r in rows], "doc_id long, toxic int")
     model = toxicity.fitted(docs(spark, [(i, t) for i, _, t in rows]), labels)
-    assert len(model.words) == 102_000
+    alphabet = Alphabet(NOT_ALPHANUMERIC, fold_case=True)
+    words = np.concatenate([alphabet.word_hashes(text.encode()) for text in texts])
+    assert len(words) == 102_000 and np.isin(words, model.words).all()
+
+
+def test_inflected_insults_are_known_by_their_beginning(spark):
+    rng = random.Random(6)
+    texts = []
+    for i in range(900):
+        words = [f"{rng.choice('abcdefgh')}{rng.randint(0, 99)}word" for _ in range(rng.choice([8, 60]))]
+        if i % 5 == 0:
+            words[rng.randrange(len(words))] = f"snarkl{rng.randint(0, 10**6)}"  # a stand-in for an insult, never twice the same
+        texts.append((i, " ".join(words)))
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i, _ in texts], "doc_id long, toxic int")
+    table = docs(spark, texts)
+    found = toxicity.scored(table, toxicity.fitted(table, labels)).where(toxicity.held_out()).collect()
+    assert sum((r["score"] >= 0.5) == (r["doc_id"] % 5 == 0) for r in found) >= 0.97 * len(found)
 
 
 def test_segments_are_maximal():
-    assert toxicity.segments(np.array([2, 4, 300]), np.array([3.0, 2.0, 1.0])) == [(2, 3, pytest.approx(4.98)), (300, 1, pytest.approx(1.0))]
+    assert toxicity.segments(np.array([2, 4, 300]), np.array([3.0, 2.0, 1.0])) == [(2, 3, pytest.approx(5 - toxicity.DRIFT)), (300, 1, pytest.approx(1.0))]
 
 
 def test_archive_conversion_keeps_one_copy_of_a_payload(spark):
