@@ -1,7 +1,7 @@
 """Secrets in texts: fixed patterns, and literals assigned to sensitive names.
 
 Patterns find what looks like a secret or is introduced by an obvious word. Code and configuration also hide
-secrets behind other names. So texts are read as assignments (``name = literal``, ``name: literal`` and the like), constants are
+secrets behind other names. So texts are read as source or configuration (``rowguard.llm.assignments``), constants are
 followed to where they are used, and a literal is reported by how sensitive the names are that it reaches.
 
 Offsets count code points, ends are exclusive. Overlong lines and texts are scanned whole. Rows without text have no spans.
@@ -10,13 +10,13 @@ Offsets count code points, ends are exclusive. Overlong lines and texts are scan
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowguard.llm.assignments import WORTH_READING, assigned_literals
 from rowguard.llm.tables import table
 
 ASSIGNED = re.compile(
@@ -29,35 +29,7 @@ PATTERNS = {
 }
 SHORTEST_ASSIGNED = 6
 #: Texts without a match hold no span of any kind.
-CANDIDATE = r"AKIA[A-Z0-9]{16}|[0-9a-f]{24}|[=:]"
-
-ASSIGNMENT = re.compile(
-    r"""(?P<name>[A-Za-z_][\w.-]{0,99})["']?[\x20\t]*(?::=|=>|[:=])[\x20\t]*"""
-    r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;(){}\[\]]+))""",
-    re.ASCII,
-)
-REFERENCE = re.compile(r"\$?\{?([A-Za-z_][\w.-]{0,99})\}?", re.ASCII)
-NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-#: How much a part of a name says that its value is secret.
-SENSITIVE = {
-    "password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "pass": 2, "secret": 3, "credential": 3, "credentials": 3,
-    "token": 3, "bearer": 2, "auth": 2, "apikey": 3, "private": 2, "access": 1, "api": 1, "signing": 1, "encryption": 1,
-    "key": 1, "salt": 1, "pin": 1,
-}
-PLACEHOLDERS = re.compile(r"(?i)^(true|false|none|null|yes|no|changeme|example|x+|\*+|<.*>|https?://.*)$")
-ENOUGH = 4
-
-
-def name_score(name: str) -> int:
-    return sum(SENSITIVE.get(part.lower(), 0) for part in set(NAME_PART.findall(name)))
-
-
-def literal_score(literal: str) -> int:
-    """Long literals of mixed characters look made by a machine."""
-    if len(literal) < 6 or " " in literal or PLACEHOLDERS.match(literal):
-        return -9
-    kinds = sum(bool(re.search(kind, literal)) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
-    return (len(literal) >= 12) + (kinds >= 2)
+CANDIDATE = rf"AKIA[A-Z0-9]{{16}}|[0-9a-f]{{24}}|{WORTH_READING}"
 
 
 def fixed_spans(text: str) -> list[tuple[int, int, int, str]]:
@@ -70,20 +42,6 @@ def fixed_spans(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
-def assigned_literals(text: str) -> Iterator[tuple[int, int]]:
-    """Spans of literals that reach a sensitive name, directly or through constants."""
-    constants: dict[str, tuple[int, int]] = {}
-    for m in ASSIGNMENT.finditer(text):
-        kind, name = m.lastgroup, m["name"]
-        literal = m.span(kind)
-        if kind == "bare" and (reference := REFERENCE.fullmatch(m["bare"])) and reference[1] in constants:
-            literal = constants[reference[1]]
-        constants[name] = literal
-        score = name_score(name)
-        if score and score + literal_score(text[slice(*literal)]) >= ENOUGH:
-            yield literal
-
-
 def secret_spans(text: str) -> tuple[list[tuple], list[tuple]]:
     """(fixed spans, all spans): literals are added unless one fixed span covers them whole."""
     fixed = fixed_spans(text)
