@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowguard.llm.tables import keyed_texts, real_id, stored, table
+from rowguard.llm.tables import in_parts, keyed_texts, real_id, stored, table
 from rowguard.llm.tokens import encoder, tokenizer_file
 from rowguard.session import run_dir
 
@@ -134,40 +134,47 @@ def decoded(
 
 
 def token_ids(docs: DataFrame, path: str, end_id: int) -> DataFrame:
-    """(order_id, text_key, ids) of each document, closed by ``end_id``."""
+    """(order_id, text_key, ids, counts) of each document, closed by ``end_id``.
+
+    Each task ends with one more row, the only one with ``counts``: how often each id of the vocabulary occurs in it.
+    """
 
     def tokenize(batches):
         words = encoder(path)
         end = np.array([end_id], words.kind).tobytes()
-        for batch in batches:
-            ids = [words.ids(text) + end for text in batch["text"].to_pylist()]
+        total = np.zeros(words.vocabulary, np.int64)
+        for part in in_parts(batches):
+            ids = [words.ids(text) + end for text in part["text"].to_pylist()]
+            total += np.bincount(np.frombuffer(b"".join(ids), words.kind), minlength=len(total))
             yield pa.RecordBatch.from_arrays(
-                [batch["order_id"], batch["text_key"], pa.array(ids, pa.binary())], ["order_id", "text_key", "ids"]
+                [part["order_id"], part["text_key"], pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.binary())], names
             )
+        if total.any():
+            yield pa.RecordBatch.from_pylist([{"counts": total.tobytes()}], pa.schema(zip(names, kinds, strict=True)))
 
-    return keyed_texts(docs).mapInArrow(tokenize, "order_id long, text_key long, ids binary")
+    names, kinds = ["order_id", "text_key", "ids", "counts"], [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+    return keyed_texts(docs).mapInArrow(tokenize, "order_id long, text_key long, ids binary, counts binary")
 
 
-def token_counts(ids: DataFrame, path: str) -> DataFrame:
-    """(token, n) over the whole corpus. Each task sends at most one row per vocabulary entry."""
+def token_counts(ids: DataFrame) -> DataFrame:
+    """(token, n) over the whole corpus, from the counts that each task of ``token_ids`` left."""
 
-    def count(batches):
-        words = encoder(path)
-        total = np.zeros(words.vocabulary, np.int64)
+    def unpack(batches):
         for batch in batches:
-            for text in batch["ids"].to_pylist():
-                np.add.at(total, np.frombuffer(text, words.kind), 1)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"token": seen, "n": total[seen]})
+            for counts in batch["counts"].to_pylist():
+                total = np.frombuffer(counts, np.int64)
+                seen = np.flatnonzero(total)
+                yield pa.RecordBatch.from_pydict({"token": seen, "n": total[seen]})
 
-    return ids.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counts = ids.where("counts IS NOT NULL").select("counts")
+    return counts.mapInArrow(unpack, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
 def write_corpus(docs: DataFrame, folder: str, path: str, end_id: int) -> None:
     """Code the ids of every document, each closed by ``end_id``, into a new dataset at ``folder``."""
     spark = docs.sparkSession
     ids = stored(token_ids(docs, path, end_id), "token-ids")
-    counts = token_counts(ids, path).toArrow()  # at most one row per vocabulary entry
+    counts = token_counts(ids).toArrow()  # at most one row per vocabulary entry
     book = Codebook(counts["token"].to_numpy(), code_lengths(counts["n"].to_numpy()))
     rows = pa.table({"token": book.tokens, "bits": book.bits})
     spark.createDataFrame(rows).coalesce(1).write.parquet(f"{folder}/codebook")
@@ -194,7 +201,8 @@ def write_corpus(docs: DataFrame, folder: str, path: str, end_id: int) -> None:
 
     columns = "order_id long, text_key long, n_tokens long, checkpoints binary, bits binary, part int, part_start long"
     # Sorted before they are coded: Spark samples what it deals out by range, and would code it twice.
-    in_order = ids.repartitionByRange("order_id", "text_key").sortWithinPartitions("order_id", "text_key")
+    documents = ids.where("counts IS NULL").drop("counts")
+    in_order = documents.repartitionByRange("order_id", "text_key").sortWithinPartitions("order_id", "text_key")
     in_order.mapInArrow(encode, columns).write.parquet(f"{folder}/documents")
 
 

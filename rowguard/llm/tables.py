@@ -66,19 +66,24 @@ def real_id(order_id: str = "order_id"):
     return F.when(F.col(order_id) != NO_ID, F.col(order_id)).alias("doc_id")
 
 
-def byte_rows(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """The rows of all batches with their texts as UTF-8 bytes, about PART_BYTES at a time.
+def in_parts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, about PART_BYTES of ``column`` at a time.
 
-    A batch may hold tens of megabytes; only a part of it stands in memory twice. What Arrow has freed goes back after each batch.
+    A batch may hold tens of megabytes; only a part of it need stand in memory twice. What Arrow has freed goes back after each batch.
     """
     for batch in batches:
         step = max(1, batch.num_rows * PART_BYTES // max(1, batch.column(column).nbytes))
         for first in range(0, batch.num_rows, step) or [0]:
-            part = batch.slice(first, step)
-            yield part, part.column(column).cast(pa.binary()).to_pylist()
+            yield batch.slice(first, step)
         pa.default_memory_pool().release_unused()
 
 
+def byte_rows(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """The rows of all batches in parts, with their texts as UTF-8 bytes."""
+    for part in in_parts(batches, column):
+        yield part, part.column(column).cast(pa.binary()).to_pylist()
+
+
 def in_large_batches(find: Callable) -> Callable:
     """For a mapInArrow function that yields a batch per text: hands on about AT_ONCE rows at a time."""
 

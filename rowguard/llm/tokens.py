@@ -56,8 +56,9 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece)
         if ids is None:
-            word = piece.rstrip(MARKS)
-            if len(word) < len(piece) and MARKED.match(word[-1:]):
+            if piece.isascii() and piece.isalpha():
+                ids = self.merged(piece)
+            elif len(word := piece.rstrip(MARKS)) < len(piece) and MARKED.match(word[-1:]):
                 ids = self[word] + self.marks[piece[len(word) :]]
             elif PLAIN_WORD.fullmatch(piece):
                 ids = self.merged(piece)
