@@ -31,6 +31,8 @@ SMALLEST_REVISIT = 1000
 #: WARC records in one file at most, since a file is read as a whole.
 FILE_RECORDS = 5000
 RECORD_END = b"\r\n\r\n"
+#: Added to revisits, since their own HTTP header need not tell how long the payload was (chunked responses do not).
+PAYLOAD_LENGTH = "Payload-Length"
 CAPTURES = "place string, url string, ip string, date string, type string, serial long, head binary, payload binary, digest string"
 
 
@@ -129,6 +131,7 @@ def convert(archives: DataFrame, folder: str, serial_header: str) -> None:
                     "WARC-IP-Address": row["ip"],
                     "WARC-Payload-Digest": f"sha1:{digest}",
                     "WARC-Refers-To": record_id(original) if revisit else "",
+                    PAYLOAD_LENGTH: str(len(row["payload"])) if revisit else "",
                     "WARC-Profile": "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest" if revisit else "",
                     "Content-Type": "application/http; msgtype=response" if http else row["type"],
                 }
@@ -172,7 +175,8 @@ def read_warc(spark: SparkSession, folder: str, serial_header: str) -> DataFrame
                     if kind == "warcinfo":
                         continue
                     http, _, payload = block.partition(RECORD_END) if block.startswith(b"HTTP/") else (b"", b"", block)
-                    serial, size = header_value(http, serial_header), header_value(http, "Content-Length")
+                    serial = header_value(http, serial_header)
+                    size = header_value(head, PAYLOAD_LENGTH) or header_value(http, "Content-Length")
                     digest = header_value(head, "WARC-Payload-Digest").removeprefix("sha1:")
                     rows.append((
                         int(serial) if serial else None, header_value(head, "WARC-Target-URI"), header_value(head, "WARC-Record-ID"),

@@ -220,14 +220,16 @@ def test_segments_are_maximal():
 def test_archive_conversion_keeps_one_copy_of_a_payload(spark):
     intro = b"1 0 Test\nURL IP-address Archive-date Content-type Archive-length\n"
     parts = [b"filedesc://t.arc 0.0.0.0 20200101000000 text/plain %d\n" % len(intro), intro, b"\n"]
-    for serial, payload in ((3, b"p" * 2000), (8, b"p" * 2000), (5, b"small"), (6, b"small")):
-        body = b"HTTP/1.1 200 OK\r\nSerial: %d\r\nContent-Length: %d\r\n\r\n" % (serial, len(payload)) + payload
+    for serial, payload in ((3, b"p" * 2000), (8, b"p" * 2000), (5, b"small"), (6, b"small"), (9, b"q" * 1500), (7, b"q" * 1500)):
+        size = b"Content-Length: %d" % len(payload) if b"p" in payload else b"Transfer-Encoding: chunked"
+        body = b"HTTP/1.1 200 OK\r\nSerial: %d\r\n%s\r\n\r\n" % (serial, size) + payload
         parts += [b"http://a b/ 1.2.3.4 20200102030405 text/html %d\n" % len(body), body, b"\n"]
     archives = spark.createDataFrame([("t.arc", b"".join(parts))], "path string, content binary")
     folder = run_dir(spark, "warc-test")
     warc.convert(archives, folder, "Serial")
     rows = {r["serial"]: r for r in warc.read_warc(spark, folder, "Serial").collect()}
-    assert {k: r["record_type"] for k, r in rows.items()} == {3: "revisit", 5: "response", 6: "response", 8: "response"}
+    assert {k: r["record_type"] for k, r in rows.items()} == dict.fromkeys((5, 6, 8, 9), "response") | dict.fromkeys((3, 7), "revisit")
+    assert rows[7]["payload_bytes"] == 1500
     assert rows[3]["refers_to_id"] == rows[8]["record_id"] and rows[3]["payload_bytes"] == 2000
     assert rows[3]["payload_digest"] == rows[8]["payload_digest"] and rows[8]["payload"] == b"p" * 2000
 
