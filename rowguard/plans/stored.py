@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.operators import ruleset
-from rowguard.operators.upsert import merge_latest
 from rowguard.operators.validate import resolve, validate
 from rowguard.plans.jobs import report_frame, run_all, run_dataset, stored_quality
 from rowguard.plans import trade_sql
 from rowguard.plans.tables import TRADE_DATASETS, loader, trade
 from rowguard.session import run_dir
+from rowguard.sinks.keyed import KeyedTable
 from rowguard.sinks.rules_table import RulesTable
 from rowguard.sinks.store import ResultStore
-from rowguard.sinks.versioned import VersionedTable
 from rowguard.sources.csv import read_inferred
 from rowguard.sources.tables import registry, rules_by_dataset, rules_for, rules_frame, table
 
@@ -301,16 +300,15 @@ EQUITY_BAD_ROWS_BY_DAY_SQL = (
 def latest_trade_version(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Upsert equity rows into a current-trades table, one landing month at a time.
 
-    Each month's rows are merged into the stored table, written as a new version;
+    Each month's rows are merged into the stored table, which rewrites only the buckets of ids that change;
     the first month is merged a second time at the end, which changes nothing.
     """
     eq = trade(spark, root, "equity")
-    current = VersionedTable(spark, target or run_dir(spark, "current-trades"))
+    current = KeyedTable(spark, target or run_dir(spark, "current-trades"), eq.schema, "trade_id", "received_at")
     month = F.date_trunc("month", F.col("received_at"))
     months = [r[0] for r in eq.select(month.alias("m")).distinct().orderBy("m").collect()]
     for m in months + months[:1]:
-        batch = eq.where(month == F.lit(m))
-        current.write(merge_latest(current.read(), batch, "trade_id", "received_at"))
+        current.merge(eq.where(month == F.lit(m)))
     return current.read()
 BAD_COMMODITY_JSON_FIELDS_SQL = (
     "SELECT CAST(contract_id AS VARCHAR) AS contract_id, 8 AS fields, CAST("
