@@ -185,3 +185,13 @@ def test_kth_smallest_narrows_large_columns(spark, monkeypatch):
     ordered = sorted(vals)
     for k in (1, 40, 1333, 2000, 3999, 4000):
         assert kth_smallest(df, F.col("x"), k) == ordered[k - 1]
+
+
+def test_kth_smallest_counts_few_pivots(spark, monkeypatch):
+    from rowguard.functions import quantiles
+
+    counted, count_if = [], F.count_if
+    monkeypatch.setattr(quantiles, "MAX_COLLECT", 50)
+    monkeypatch.setattr(quantiles.F, "count_if", lambda c: counted.append(c) or count_if(c))
+    assert kth_smallest(spark.range(1000).select(F.col("id").cast("double").alias("x")), F.col("x"), 990) == 989.0
+    assert len(counted) <= 12
