@@ -73,9 +73,7 @@ def rule_set_stats(df: DataFrame, rules) -> DataFrame:
     are computed per row and reduced together.
     """
     v = validate(df, rules)
-    per_row = v.source.select(v.verdict.alias("_ok"), v.reason_slots().alias("_r")).select(
-        "_ok", F.size("_r").alias("_slots"), F.size(F.filter("_r", lambda x: x.isNotNull())).alias("_failed")
-    )
+    per_row = v.source.select(v.verdict.alias("_ok"), F.size(v.reason_slots()).alias("_slots"), v.failed_rules().alias("_failed"))
     bad = ~F.col("_ok")
     return per_row.agg(
         F.count(F.lit(1)).alias("total_records"),
@@ -93,10 +91,10 @@ def timed_validation(df: DataFrame, rules, limit_seconds: float) -> DataFrame:
     """
     began = time.monotonic()
     v = validate(df, rules)
-    failed = F.size(F.filter("_r", lambda x: x.isNotNull()))
-    per_row = v.source.select(v.verdict.alias("_ok"), v.reason_slots().alias("_r")).select("_ok", failed.alias("_failed"))
+    per_row = v.source.select(v.verdict.alias("_ok"), F.size(v.reason_slots()).alias("_slots"), v.failed_rules().alias("_failed"))
     counts = per_row.agg(
-        F.count(F.lit(1)).alias("total"), F.count_if("_ok").alias("good"), F.coalesce(F.sum(F.when(~F.col("_ok"), F.col("_failed"))), F.lit(0)).alias("failed")
+        F.count(F.lit(1)).alias("total"), F.count_if("_ok").alias("good"), F.coalesce(F.sum(F.when(~F.col("_ok"), F.col("_failed"))), F.lit(0)).alias("failed"),
+        F.max(F.when(~F.col("_ok"), F.col("_slots"))).alias("slots"),  # so that the reasons are made, not only counted
     ).first()
     seconds = (time.monotonic() - began) / counts["total"] * 1e6 if counts["total"] else None
     row = (counts["total"], counts["good"], counts["total"] - counts["good"], counts["failed"], seconds, float(limit_seconds), seconds is None or seconds <= limit_seconds)

@@ -81,3 +81,11 @@ def test_a_thousand_bounds_push_one_filter(spark, tmp_path, order, operator):
         assert (str(p) in good) == all(holds)
         if not all(holds):
             assert rows[str(p)] == [None if h else f"price must satisfy {operator} {c}" for h, c in zip(holds, constants, strict=True)]
+
+
+def test_failed_rules_counts_the_messages(cells):
+    chosen = [Rule(i, "t", c, t, op, v) for i, (c, op, (t, v)) in enumerate((c, op, k) for c in ("qty", "price", "code") for op in (">", "<=", "==") for k in CONSTANTS[c])]
+    v = validate(cells, chosen)
+    messages = F.size(F.filter(v.reason_slots(), lambda m: m.isNotNull()))
+    assert cells.where(messages != v.failed_rules()).count() == 0
+    assert cells.agg(F.max(v.failed_rules())).first()[0] > 10
