@@ -1,7 +1,7 @@
 """Data profiles of the trade landing tables: repeats, corrections, nulls, ranges and text cells.
 
 Each profile is one scan per table. Profiles that compare whole rows group on
-every column (nulls and NaN group as equal) with map-side partial aggregation;
+every column (nulls and NaN group as equal) once equal rows share a task;
 the rest are single global aggregations.
 """
 
@@ -26,9 +26,22 @@ NUMERIC_COLUMNS = (
 )
 
 
+#: Rows that a task groups at once, about.
+GROUPED_ROWS = 1_000_000
+
+
+def dealt_by_content(df: DataFrame, columns: list[str], rows: int) -> DataFrame:
+    """``df``, of about ``rows`` rows, with those equal in ``columns`` brought together, in tasks of a bounded size whatever the table's.
+
+    Most rows are distinct, so that grouping them before they are dealt out would only fill the memory of the tasks that read them.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // GROUPED_ROWS))
+    return df.repartition(parts, *[col(c) for c in columns])
+
+
 def row_groups(df: DataFrame) -> DataFrame:
     """Distinct rows of ``df`` with ``n``, how often each occurs."""
-    return df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
+    return dealt_by_content(df, df.columns, df.count()).groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
 
 
 def duplicate_trade_rows(spark: SparkSession, root: str) -> DataFrame:

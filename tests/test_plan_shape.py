@@ -36,3 +36,12 @@ def test_counts_read_only_checked_columns(spark, sf0001):
     v = dataset_validation(spark, sf0001, "equity")
     plan = plan_text(v.counts())
     assert "ReadSchema: struct<instrument:string,quantity:int,price:double,trade_date:date>" in plan
+
+
+def test_rows_are_dealt_out_before_they_are_grouped(spark, sf0001):
+    from rowguard.plans.profiles import row_groups
+    from rowguard.plans.tables import trade
+
+    before_exchange = plan_text(row_groups(trade(spark, sf0001, "equity"))).split("Exchange")
+    assert len(before_exchange) == 2
+    assert "HashAggregate" not in before_exchange[1]
