@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from rowguard.functions.rules import col
 from rowguard.operators import quality
 from rowguard.operators.records import preview, stringify
-from rowguard.operators.validate import REASONS, validate
+from rowguard.operators.validate import REASONS, Validation, validate
 from rowguard.plans import trade_sql
+from rowguard.plans.profiles import dealt_by_content
 from rowguard.plans.tables import dataset_validation, trade, trade_validations
 from rowguard.sources.tables import rules_for, rules_frame
 
@@ -162,34 +163,30 @@ def count_good_bad(spark: SparkSession, root: str) -> DataFrame:
     return quality.union_all(frames).select("dataset", "good_records", "bad_records", "total_records")
 
 
+def reconciled(v: Validation) -> DataFrame:
+    """How often each distinct row occurs in the input and on either side of a validation."""
+    cols = [col(c) for c in v.source.columns]
+    sides = [df.select(*cols, F.lit(side).cast("byte").alias("_side")) for side, df in enumerate((v.source, v.good, v.bad))]
+    rows = dealt_by_content(sides[0].unionByName(sides[1]).unionByName(sides[2]), v.source.columns, 2 * v.source.count())
+    return rows.groupBy(*cols).agg(*(F.count_if(F.col("_side") == side).alias(n) for side, n in enumerate(("n_in", "n_good", "n_bad"))))
+
+
 def partition_check(spark: SparkSession, root: str) -> DataFrame:
     """Reconcile each validation: good plus bad rows equal the input as a multiset.
 
-    Input rows count +1 and output rows -1 per distinct row; one aggregation over
-    all columns (nulls and NaN group as equal) must leave every group at zero. The
-    sides are computed by the same compiled plan the jobs store.
+    Rows of the input and of both sides are dealt out by content and counted per distinct
+    row (nulls and NaN group as equal): each must occur as often in the sides as in the
+    input. The sides are computed by the same compiled plan the jobs store.
     """
     frames = []
     for name, v in trade_validations(spark, root).items():
-        cols = [col(c) for c in v.source.columns]
-        tagged = (
-            v.source.select(*cols, F.lit(1).alias("_in"), F.lit(0).alias("_good"), F.lit(0).alias("_bad"))
-            .unionByName(v.good.select(*cols, F.lit(-1).alias("_in"), F.lit(1).alias("_good"), F.lit(0).alias("_bad")))
-            .unionByName(v.bad.select(*cols, F.lit(-1).alias("_in"), F.lit(0).alias("_good"), F.lit(1).alias("_bad")))
-        )
-        groups = tagged.groupBy(*cols).agg(
-            F.sum(F.when(F.col("_in") > 0, 1).otherwise(0)).alias("n_in"),
-            F.sum("_good").alias("n_good"),
-            F.sum("_bad").alias("n_bad"),
-            F.sum("_in").alias("balance"),
-        )
         frames.append(
-            groups.agg(
+            reconciled(v).agg(
                 F.lit(name).alias("dataset"),
                 F.sum("n_in").cast("bigint").alias("input_rows"),
                 F.sum("n_good").cast("bigint").alias("good_rows"),
                 F.sum("n_bad").cast("bigint").alias("bad_rows"),
-                (F.count_if(F.col("balance") != 0) == 0).alias("partition_ok"),
+                (F.count_if(F.col("n_in") != F.col("n_good") + F.col("n_bad")) == 0).alias("partition_ok"),
             )
         )
     return quality.union_all(frames)

@@ -45,3 +45,11 @@ def test_rows_are_dealt_out_before_they_are_grouped(spark, sf0001):
     before_exchange = plan_text(row_groups(trade(spark, sf0001, "equity"))).split("Exchange")
     assert len(before_exchange) == 2
     assert "HashAggregate" not in before_exchange[1]
+
+
+def test_reconciled_rows_are_dealt_out_before_they_are_grouped(spark, sf0001):
+    from rowguard.plans.validation import reconciled
+
+    exchanged = plan_text(reconciled(dataset_validation(spark, sf0001, "equity"))).split("Exchange")
+    assert len(exchanged) == 2
+    assert "HashAggregate" not in exchanged[1]
