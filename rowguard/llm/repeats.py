@@ -71,11 +71,15 @@ def paths(later: DataFrame, size: int) -> DataFrame:
     )
 
 
+def spans_by_text(spans: DataFrame) -> DataFrame:
+    """The spans of each text as the arrays ``starts`` and ``lengths``."""
+    own = spans.groupBy(*ROW).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    return own.select(*ROW, F.col("spans.start").alias("starts"), F.col("spans.length").alias("lengths"))
+
+
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """``texts`` with the arrays ``starts`` and ``lengths`` of each one's spans, null where it has none."""
-    own = spans.groupBy(*ROW).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    own = own.select(*ROW, F.col("spans.start").alias("starts"), F.col("spans.length").alias("lengths"))
-    return texts.join(own, ROW, "left")
+    return texts.join(spans_by_text(spans), ROW, "left")
 
 
 def covered(n: int, starts: list[int] | None, lengths: list[int] | None) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowguard.llm.repeats import ROW, with_spans
+from rowguard.llm.repeats import ROW, spans_by_text
 from rowguard.llm.tables import byte_rows, in_large_batches, keyed_texts, real_id, stored, table
 from rowguard.llm.words import Alphabet, maybe_in, membership, mixed, powers, sliding
 
@@ -133,7 +133,7 @@ def repeated_anchors(texts: DataFrame, window: int) -> Broadcast:
         return pa.table({"word": words.astype(np.int64), "flags": flags.view(np.int64)})
 
     found = texts.select("text").mapInArrow(ranges, "range int, anchors binary")
-    words = found.groupBy("range").applyInArrow(meet, "word long, flags long").toArrow()  # at most 2**bits / 64 rows
+    words = stored(found.groupBy("range").applyInArrow(meet, "word long, flags long"), "repeated-anchors").toArrow()  # at most 2**bits / 64 rows
     flags = np.zeros(2**bits // 64, np.int64)
     flags[words["word"].to_numpy()] = words["flags"].to_numpy()
     return texts.sparkSession.sparkContext.broadcast(flags.view(np.uint64))
@@ -332,7 +332,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             columns = {"order_id": batch["order_id"], "kept": pa.array(kept, pa.binary()), "n_bytes": n_bytes, "n_removed": n_removed, "n_spans": n_spans}
             yield pa.RecordBatch.from_pydict(columns)
 
-    marked = with_spans(keyed_texts(docs), repeated_spans(docs, window))
+    # Stored before texts are shuffled, so that the two never take up disk together.
+    spans = stored(spans_by_text(repeated_spans(docs, window)), "repeated-spans")
+    marked = keyed_texts(docs).join(spans, ROW, "left")
     rows = marked.mapInArrow(keep, "order_id long, kept binary, n_bytes long, n_removed long, n_spans long")
     return rows.select(real_id(), "kept", "n_bytes", "n_removed", "n_spans")
 
