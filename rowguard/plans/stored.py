@@ -304,9 +304,12 @@ def latest_trade_version(spark: SparkSession, root: str, target: str | None = No
     the first month is merged a second time at the end, which changes nothing.
     """
     eq = trade(spark, root, "equity")
-    current = KeyedTable(spark, target or run_dir(spark, "current-trades"), eq.schema, "trade_id", "received_at")
     month = F.date_trunc("month", F.col("received_at"))
-    months = [r[0] for r in eq.select(month.alias("m")).distinct().orderBy("m").collect()]
+    counts = eq.groupBy(month.alias("m")).agg(F.count("*").alias("rows")).orderBy("m").collect()
+    months = [r["m"] for r in counts]
+    # A small table would be slow in as many files as a large one needs.
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(16, sum(r["rows"] for r in counts) // 100_000))
+    current = KeyedTable(spark, target or run_dir(spark, "current-trades"), eq.schema, "trade_id", "received_at", buckets)
     for m in months + months[:1]:
         current.merge(eq.where(month == F.lit(m)))
     return current.read()

@@ -2,33 +2,51 @@
 
 Keys are dealt by hash into a fixed number of buckets. A merge writes the buckets that its batch changes into a new folder,
 ``<root>/v-<id>/_bucket=<n>/``, and commits them with one row each under ``<root>/_buckets``. All other buckets stay as they are, so a few
-late corrections cost a few buckets, and a batch merged again costs no write at all. Readers see the last committed folder of every bucket.
+late corrections cost a few buckets, and a batch merged again changes none. Readers see the last committed folder of every bucket.
+
+The files are those of a table that Spark clusters by key (``bucketBy``). A merge stores its batch the same way, so only the batch is
+shuffled: stored rows meet it bucket by bucket.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowguard.functions.rules import col
-from rowguard.operators.upsert import latest_per_key, merge_latest
+from rowguard.functions.rules import col, quote
+from rowguard.operators.upsert import latest_per_key
 from rowguard.sinks.store import path_missing
 
 BUCKET = "_bucket"
+IS_NEW = "_is_new"
 COMMIT_SCHEMA = f"version string, seq bigint, {BUCKET} int, buckets int"
 
 
+def text(value: str) -> str:
+    """``value`` as a literal in SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class KeyedTable:
-    """``buckets`` counts for a new table only. A few gigabytes in each keep both a merge and the number of folders small."""
+    """``root`` is an absolute path. ``buckets`` counts for a new table only.
+
+    By default there are as many buckets as shuffle partitions, which spares large batches a second shuffle.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, order: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, order: str, buckets: int | None = None):
         self.spark, self.root = spark, root.rstrip("/")
-        self.schema, self.key, self.order, self.buckets = schema, key, order, buckets
+        if not re.match(r"([A-Za-z][A-Za-z0-9+.-]*:)?/", root):
+            raise ValueError(f"{root!r} is not an absolute path")
+        self.schema, self.key, self.order = schema, key, order
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def _committed(self) -> dict[int, tuple[int, str]]:
         """(seq, version) of each bucket that holds rows."""
@@ -43,15 +61,54 @@ class KeyedTable:
             self.buckets = last[0]["last"]["buckets"]
         return {r[BUCKET]: (r["last"]["seq"], r["last"]["version"]) for r in last}
 
-    def _rows(self, committed: dict[int, tuple[int, str]]) -> DataFrame:
-        paths = [f"{self.root}/v-{version}/{BUCKET}={bucket}" for bucket, (_, version) in sorted(committed.items())]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+    def _folder(self, version: str, bucket: int) -> str:
+        return f"{self.root}/v-{version}/{BUCKET}={bucket}"
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(col(self.key)), F.lit(self.buckets)).cast("int")
+        """The bucket in which ``bucketBy`` puts a row."""
+        return F.pmod(F.hash(col(self.key)), F.lit(self.buckets)).cast("int")
 
     def read(self) -> DataFrame:
-        return self._rows(self._committed())
+        paths = [self._folder(version, bucket) for bucket, (_, version) in sorted(self._committed().items())]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def _write(self, rows: DataFrame) -> str:
+        """Store rows that are dealt by key as a new version, which nobody reads before it is committed."""
+        version = f"{time.time_ns() // 1000:016d}-{uuid.uuid4().hex[:8]}"
+        name = f"keyed_{uuid.uuid4().hex}"
+        writer = rows.withColumn(BUCKET, self._bucket()).write.partitionBy(BUCKET).bucketBy(self.buckets, self.key).sortBy(self.key)
+        try:
+            writer.format("parquet").option("compression", "zstd").option("path", f"{self.root}/v-{version}").saveAsTable(name)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")  # the files stay, as the table is an external one
+        return version
+
+    def _stored_buckets(self, version: str) -> list[int]:
+        files = self.spark.read.schema(f"{BUCKET} int").parquet(f"{self.root}/v-{version}")
+        return sorted(r[0] for r in files.distinct().collect())
+
+    @contextmanager
+    def _clustered(self, folders: list[tuple[bool, int, str]]) -> Iterator[DataFrame]:
+        """The rows of (is new, bucket, version), which Spark groups by key without a shuffle, while the context lasts."""
+        name = f"keyed_{uuid.uuid4().hex}"
+        columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in self.schema.fields)
+        places = " ".join(f"PARTITION ({IS_NEW}={str(new).lower()}, {BUCKET}={b}) LOCATION {text(self._folder(v, b))}" for new, b, v in folders)
+        try:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({columns}, {IS_NEW} boolean, {BUCKET} int) USING parquet PARTITIONED BY ({IS_NEW}, {BUCKET}) "
+                f"CLUSTERED BY ({quote(self.key)}) INTO {self.buckets} BUCKETS LOCATION {text(self.root)}"
+            )
+            self.spark.sql(f"ALTER TABLE {name} ADD {places}")
+            yield self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def _changed(self, rows: DataFrame) -> list[int]:
+        """Buckets in which some key is new or has a later version than the stored one."""
+        version = F.struct(col(self.order), *(col(c) for c in self.schema.names if c not in (self.key, self.order)))
+        keys = rows.groupBy(col(self.key)).agg(F.max(version).alias("last"), F.max(F.when(~F.col(IS_NEW), version)).alias("stored"))
+        changed = keys.where("stored IS NULL OR last > stored").select(self._bucket().alias(BUCKET)).distinct()
+        return sorted(r[0] for r in changed.collect())
 
     def merge(self, batch: DataFrame) -> int:
         """Insert unseen keys and replace rows by later ones; returns the number of buckets rewritten.
@@ -59,22 +116,18 @@ class KeyedTable:
         Merges come from one job at a time: one that finds another's commit raises and changes nothing.
         """
         before = self._committed()
-        batch = batch.select(*map(col, self.schema.names))
-
-        def versions(rows: DataFrame, name: str) -> DataFrame:
-            others = [col(c) for c in self.schema.names if c not in (self.key, self.order)]
-            return rows.select(col(self.key).alias(f"{name}_key"), F.struct(col(self.order), *others).alias(name))
-
-        new = versions(latest_per_key(batch, self.key, self.order), "new").withColumn(BUCKET, F.pmod(F.xxhash64("new_key"), F.lit(self.buckets)))
-        both = new.join(versions(self._rows(before), "old"), F.col("new_key").eqNullSafe(F.col("old_key")), "left")
-        changed = sorted(r[0] for r in both.where("old IS NULL OR new > old").select(F.col(BUCKET).cast("int")).distinct().collect())
+        latest = latest_per_key(batch.select(*map(col, self.schema.names)), self.key, self.order)
+        version = self._write(latest.repartition(self.buckets, col(self.key)))
+        changed = touched = self._stored_buckets(version)
+        if any(b in before for b in touched):
+            folders = [(True, b, version) for b in touched] + [(False, b, before[b][1]) for b in touched if b in before]
+            with self._clustered(folders) as rows:
+                changed = self._changed(rows)
+                if changed:
+                    merged = latest_per_key(rows.where(F.col(BUCKET).isin(changed)).select(*map(col, self.schema.names)), self.key, self.order)
+                    version = self._write(merged)
         if not changed:
             return 0
-        current = self._rows({b: before[b] for b in changed if b in before})
-        merged = merge_latest(current, batch.where(self._bucket().isin(changed)), self.key, self.order)
-        version = f"{time.time_ns() // 1000:016d}-{uuid.uuid4().hex[:8]}"
-        # Large buckets are split over several tasks and small ones share one.
-        merged.withColumn(BUCKET, self._bucket()).hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(f"{self.root}/v-{version}")
         if self._committed() != before:
             raise RuntimeError("another merge was committed in the meantime")
         rows = [(version, time.time_ns() // 1000, b, self.buckets) for b in changed]

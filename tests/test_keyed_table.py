@@ -5,7 +5,9 @@ import random
 
 from pyspark.sql import types as T
 
+from rowguard.operators.upsert import latest_per_key
 from rowguard.sinks.keyed import KeyedTable
+from tests.test_plan_shape import plan_text
 
 SCHEMA = T.StructType().add("id", T.LongType()).add("qty", T.IntegerType()).add("at", T.TimestampType())
 
@@ -36,3 +38,18 @@ def test_merges_touch_only_changed_buckets(spark, tmp_path):
     assert KeyedTable(spark, str(tmp_path / "b"), SCHEMA, "id", "at", buckets=3).merge(spark.createDataFrame([late], SCHEMA)) == 1
     assert late in rows_of(table)
     assert len({f.rsplit("/", 2)[1] for f in files - set(table.read().inputFiles())}) == 1
+
+
+def test_stored_rows_meet_a_batch_without_a_shuffle(spark, tmp_path):
+    schema = T.StructType().add("trade id", T.StringType()).add("qty", T.IntegerType()).add("at", T.TimestampType())
+    start = datetime.datetime(2026, 7, 1)
+    table = KeyedTable(spark, str(tmp_path / "feed's trades"), schema, "trade id", "at", buckets=4)
+    assert table.merge(spark.createDataFrame([(f"t{i}", i, start) for i in range(40)], schema)) == 4
+    folders = [(False, bucket, version) for bucket, (_, version) in table._committed().items()]
+    with table._clustered(folders) as rows:
+        assert rows.count() == 40
+        assert "Exchange" not in plan_text(latest_per_key(rows.select(schema.names), "trade id", "at"))
+    later = start + datetime.timedelta(days=1)
+    assert table.merge(spark.createDataFrame([("t7", 70, later), ("t8", 80, start - datetime.timedelta(days=1))], schema)) == 1
+    assert rows_of(table) == sorted([(f"t{i}", i, start) for i in range(40) if i != 7] + [("t7", 70, later)], key=str)
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("keyed_")]
