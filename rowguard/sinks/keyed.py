@@ -4,6 +4,9 @@ Keys are dealt by hash into a fixed number of buckets. A merge writes the bucket
 ``<root>/v-<id>/_bucket=<n>/``, and commits them with one row each under ``<root>/_buckets``. All other buckets stay as they are, so a few
 late corrections cost a few buckets, and a batch merged again changes none. Readers see the last committed folder of every bucket.
 
+A commit also notes the latest version in each bucket. A batch with a later one changes the bucket for certain, so batches that arrive in
+order are merged without first comparing them with the stored rows.
+
 The files are those of a table that Spark clusters by key (``bucketBy``). A merge stores its batch the same way, so only the batch is
 shuffled: stored rows meet it bucket by bucket.
 """
@@ -15,6 +18,7 @@ import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +31,7 @@ from rowguard.sinks.store import path_missing
 
 BUCKET = "_bucket"
 IS_NEW = "_is_new"
+NEWEST = "newest"
 COMMIT_SCHEMA = f"version string, seq bigint, {BUCKET} int, buckets int"
 
 
@@ -35,6 +40,11 @@ def text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def is_later(value: Any, than: Any) -> bool:
+    """Whether both are known and ``value`` is greater."""
+    return value is not None and than is not None and value > than
+
+
 class KeyedTable:
     """``root`` is an absolute path. ``buckets`` counts for a new table only.
 
@@ -47,18 +57,21 @@ class KeyedTable:
             raise ValueError(f"{root!r} is not an absolute path")
         self.schema, self.key, self.order = schema, key, order
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.commit_schema = StructType.fromDDL(COMMIT_SCHEMA).add(NEWEST, schema[order].dataType)
+        self.newest = {}
 
     def _committed(self) -> dict[int, tuple[int, str]]:
-        """(seq, version) of each bucket that holds rows."""
+        """(seq, version) of each bucket that holds rows. Sets ``newest`` to the greatest ``order`` in each, as far as it is known."""
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_buckets/commit-*")
+            log = self.spark.read.schema(self.commit_schema).parquet(f"{self.root}/_buckets/commit-*")
         except AnalysisException as e:
             if path_missing(e):
                 return {}
             raise
-        last = log.groupBy(BUCKET).agg(F.max(F.struct("seq", "version", "buckets")).alias("last")).collect()  # a row per bucket
+        last = log.groupBy(BUCKET).agg(F.max(F.struct("seq", "version", "buckets", NEWEST)).alias("last")).collect()  # a row per bucket
         if last:
             self.buckets = last[0]["last"]["buckets"]
+        self.newest = {r[BUCKET]: r["last"][NEWEST] for r in last}
         return {r[BUCKET]: (r["last"]["seq"], r["last"]["version"]) for r in last}
 
     def _folder(self, version: str, bucket: int) -> str:
@@ -83,9 +96,11 @@ class KeyedTable:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")  # the files stay, as the table is an external one
         return version
 
-    def _stored_buckets(self, version: str) -> list[int]:
-        files = self.spark.read.schema(f"{BUCKET} int").parquet(f"{self.root}/v-{version}")
-        return sorted(r[0] for r in files.distinct().collect())
+    def _stored_buckets(self, version: str) -> dict[int, Any]:
+        """The greatest ``order`` in each bucket of a version."""
+        schema = StructType([self.schema[self.order]]).add(BUCKET, "integer")
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/v-{version}")
+        return dict(sorted(rows.groupBy(BUCKET).agg(F.max(col(self.order))).collect()))
 
     @contextmanager
     def _clustered(self, folders: list[tuple[bool, int, str]]) -> Iterator[DataFrame]:
@@ -118,11 +133,16 @@ class KeyedTable:
         before = self._committed()
         latest = latest_per_key(batch.select(*map(col, self.schema.names)), self.key, self.order)
         version = self._write(latest.repartition(self.buckets, col(self.key)))
-        changed = touched = self._stored_buckets(version)
+        arrived, newest = self._stored_buckets(version), self.newest
+        changed = touched = list(arrived)
         if any(b in before for b in touched):
             folders = [(True, b, version) for b in touched] + [(False, b, before[b][1]) for b in touched if b in before]
+            # Whatever is later than all rows of a bucket is a new key there or a later version.
+            unsure = [b for b in touched if b in before and not is_later(arrived[b], newest[b])]
             with self._clustered(folders) as rows:
-                changed = self._changed(rows)
+                if unsure:
+                    same = {*unsure} - {*self._changed(rows.where(F.col(BUCKET).isin(unsure)))}
+                    changed = [b for b in touched if b not in same]
                 if changed:
                     merged = latest_per_key(rows.where(F.col(BUCKET).isin(changed)).select(*map(col, self.schema.names)), self.key, self.order)
                     version = self._write(merged)
@@ -130,6 +150,7 @@ class KeyedTable:
             return 0
         if self._committed() != before:
             raise RuntimeError("another merge was committed in the meantime")
-        rows = [(version, time.time_ns() // 1000, b, self.buckets) for b in changed]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.parquet(f"{self.root}/_buckets/commit-{version}")
+        last = {b: arrived[b] if b not in before or is_later(arrived[b], newest[b]) else newest[b] for b in changed}
+        rows = [(version, time.time_ns() // 1000, b, self.buckets, last[b]) for b in changed]
+        self.spark.createDataFrame(rows, self.commit_schema).coalesce(1).write.parquet(f"{self.root}/_buckets/commit-{version}")
         return len(changed)

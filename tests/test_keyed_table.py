@@ -53,3 +53,21 @@ def test_stored_rows_meet_a_batch_without_a_shuffle(spark, tmp_path):
     assert table.merge(spark.createDataFrame([("t7", 70, later), ("t8", 80, start - datetime.timedelta(days=1))], schema)) == 1
     assert rows_of(table) == sorted([(f"t{i}", i, start) for i in range(40) if i != 7] + [("t7", 70, later)], key=str)
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("keyed_")]
+
+
+def test_batches_in_order_are_merged_without_a_comparison(spark, tmp_path, monkeypatch):
+    start = datetime.datetime(2026, 7, 1)
+    later = start + datetime.timedelta(hours=1)
+    table = KeyedTable(spark, str(tmp_path / "ordered"), SCHEMA, "id", "at", buckets=4)
+    first, second = [(i, 1, start) for i in [None, *range(40)]], [(i, 2, later) for i in [None, *range(20, 60)]]
+    assert table.merge(spark.createDataFrame(first, SCHEMA)) == 4
+    with monkeypatch.context() as patched:
+        patched.setattr(KeyedTable, "_changed", None)
+        assert table.merge(spark.createDataFrame(second, SCHEMA)) == 4
+    want = [(i, 1, start) for i in range(20)] + second
+    assert rows_of(table) == sorted(want, key=str)
+    # Rows that are not later than all stored ones may still be new, or change nothing.
+    for batch in (first, second, [(1, 5, None)]):
+        assert table.merge(spark.createDataFrame(batch, SCHEMA)) == 0
+    assert table.merge(spark.createDataFrame([(99, 5, None), (1, 7, start)], SCHEMA)) in (1, 2)
+    assert rows_of(table) == sorted([r for r in want if r[0] != 1] + [(1, 7, start), (99, 5, None)], key=str)
